@@ -30,14 +30,25 @@ def _absent(t: Column) -> Column:
     return t.isNull() | (t == F.lit("VOID"))
 
 
-def _field_checks(fields_map: Column) -> tuple[dict[str, Column], Column, Column]:
-    """Typed value per column, plus "dates fine" and "other types fine" flags."""
+def _slot(name: str) -> str:
+    return f"_v_{name}"
+
+
+def _kind(name: str) -> str:
+    return f"_t_{name}"
+
+
+def _field_checks() -> tuple[dict[str, Column], Column, Column]:
+    """Typed value per column, plus "dates fine" and "other types fine" flags.
+
+    Reads the per-field variant (``_v_<name>``) and its JSON type (``_t_<name>``).
+    """
     values: dict[str, Column] = {}
     dates_ok = F.lit(True)
     types_ok = F.lit(True)
     for f in FIELDS:
-        v = F.try_element_at(fields_map, F.lit(f.message_name))
-        t = F.schema_of_variant(v)
+        v = F.col(_slot(f.message_name))
+        t = F.col(_kind(f.message_name))
         if f.kind in ("id", "int"):
             n = F.try_variant_get(v, "$", "bigint")
             ok = _absent(t) | (t == F.lit("BIGINT"))
@@ -47,7 +58,7 @@ def _field_checks(fields_map: Column) -> tuple[dict[str, Column], Column, Column
             else:
                 typed = n
             if f.column in ("id", "beat", "year"):
-                typed = F.coalesce(typed, F.lit(0).cast(typed_type(f.kind)))
+                typed = F.coalesce(typed, F.lit(0).cast("bigint" if f.kind == "id" else "int"))
             types_ok = types_ok & ok
         elif f.kind == "double":
             ok = _absent(t) | (t == F.lit("BIGINT")) | (t == F.lit("DOUBLE")) | t.startswith("DECIMAL")
@@ -62,8 +73,7 @@ def _field_checks(fields_map: Column) -> tuple[dict[str, Column], Column, Column
             typed = F.try_variant_get(v, "$", "string")
             types_ok = types_ok & ok
         else:  # time
-            s = F.try_variant_get(v, "$", "string")
-            typed = parse_iso_local(s)
+            typed = parse_iso_local(F.try_variant_get(v, "$", "string"))
             parsed = (t == F.lit("STRING")) & typed.isNotNull()
             ok = parsed if f.message_name == "Date" else (_absent(t) | parsed)
             dates_ok = dates_ok & F.coalesce(ok, F.lit(False))
@@ -71,36 +81,61 @@ def _field_checks(fields_map: Column) -> tuple[dict[str, Column], Column, Column
     return values, dates_ok, F.coalesce(types_ok, F.lit(False))
 
 
-def typed_type(kind: str) -> str:
-    return "bigint" if kind == "id" else "int"
-
-
-def classify_messages(messages: DataFrame) -> DataFrame:
+def classify_messages(messages: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Every message with its typed fields and ``reason`` (null when accepted).
 
-    Output: partition, offset, the 22 typed incident columns, reason.
+    Output: partition, offset, the columns named in ``carry``, the 22 typed
+    incident columns, reason.
+
+    The work is split into successive projections (parse once, then look up
+    each field once, then type it) so that no expression is evaluated again
+    for every place that uses it.
     """
+    keep = ["partition", "offset", *carry]
     text = F.col("value").cast("string")
-    variant = F.try_parse_json(text)
-    fields_map = F.try_variant_get(variant, "$", "map<string,variant>")
-    is_object = fields_map.isNotNull() & text.rlike(r"\}\s*\z")
+    parsed = messages.select(
+        *keep,
+        F.col("value").isNull().alias("_null"),
+        F.is_valid_utf8(text).alias("_utf8"),
+        text.rlike(r"\}\s*\z").alias("_closed"),
+        F.try_variant_get(F.try_parse_json(text), "$", "map<string,variant>").alias("_map"),
+    )
     names = F.array(*[F.lit(n) for n in MESSAGE_NAMES])
-    unknown = F.exists(F.map_keys(fields_map), lambda k: ~F.array_contains(names, k))
-    values, dates_ok, types_ok = _field_checks(fields_map)
-
+    fields = parsed.select(
+        *keep,
+        "_null",
+        "_utf8",
+        (F.col("_map").isNotNull() & F.col("_closed")).alias("_object"),
+        F.exists(F.map_keys("_map"), lambda k: ~F.array_contains(names, k)).alias("_unknown"),
+        *[F.try_element_at(F.col("_map"), F.lit(n)).alias(_slot(n)) for n in MESSAGE_NAMES],
+    )
+    typed_in = fields.select(
+        *keep,
+        "_null",
+        "_utf8",
+        "_object",
+        "_unknown",
+        *[F.col(_slot(n)) for n in MESSAGE_NAMES],
+        *[F.schema_of_variant(F.col(_slot(n))).alias(_kind(n)) for n in MESSAGE_NAMES],
+    )
+    values, dates_ok, types_ok = _field_checks()
     reason = (
-        F.when(F.col("value").isNull(), F.lit("null_value"))
-        .when(~F.is_valid_utf8(text), F.lit("not_utf8"))
-        .when(~F.coalesce(is_object, F.lit(False)), F.lit("not_json_object"))
-        .when(F.coalesce(unknown, F.lit(False)), F.lit("unknown_key"))
+        F.when(F.col("_null"), F.lit("null_value"))
+        .when(~F.col("_utf8"), F.lit("not_utf8"))
+        .when(~F.coalesce(F.col("_object"), F.lit(False)), F.lit("not_json_object"))
+        .when(F.coalesce(F.col("_unknown"), F.lit(False)), F.lit("unknown_key"))
         .when(~dates_ok, F.lit("bad_date"))
         .when(~types_ok, F.lit("wrong_type"))
     )
-    return messages.select(
-        "partition",
-        "offset",
+    # A filter on ``reason`` would otherwise be pushed below these projections
+    # with every alias inlined into its condition, re-parsing the JSON once per
+    # reference. Catalyst never pushes a filter through a projection holding a
+    # nondeterministic expression, so ``reason`` is tied to the partition id.
+    barrier = F.spark_partition_id() >= F.lit(0)
+    return typed_in.select(
+        *keep,
         *[values[f.column].alias(f.column) for f in FIELDS],
-        reason.alias("reason"),
+        F.when(barrier, reason).alias("reason"),
     )
 
 
