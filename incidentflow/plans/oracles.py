@@ -334,6 +334,7 @@ ORACLES: dict[str, str] = {
     "csv_daily_district_counts": CSV_DAILY_DISTRICT_COUNTS_SQL,
     "csv_anomalies": CSV_ANOMALIES_SQL,
     "daily_upsert": DAILY_UPSERT_SQL,
+    "batched_db_write": DAILY_DISTRICT_COUNTS_SQL,
     "anomaly_upsert": ANOMALY_UPSERT_SQL,
     "csv_daily_backfill_upsert": CSV_DAILY_BACKFILL_UPSERT_SQL,
 }

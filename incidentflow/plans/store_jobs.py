@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import windows
-from ..schema import ANOMALY_COLUMNS, ANOMALY_KEY, DAILY_COLUMNS, DAILY_KEY
+from ..schema import ANOMALY_COLUMNS, ANOMALY_KEY, DAILY_COLUMNS, DAILY_KEY, DAILY_SCHEMA
 from ..session import new_workspace, prepare
+from ..sinks.jdbc import JdbcKeyedTable
 from ..sinks.keyed_table import KeyedTable
 from ..sources.tables import ANOMALY_TABLE, DAILY_TABLE, read_table
 from .topic_jobs import incidents
@@ -56,3 +57,41 @@ def anomaly_end_repair(spark: SparkSession, folder: str, window_hours: int = win
     fixed = table.read().withColumn("window_end", F.col("window_start") + F.expr(f"INTERVAL {window_hours} HOURS"))
     table.rewrite(fixed)
     return table.read()
+
+
+EMBEDDED_DERBY_DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
+
+
+def embedded_database_url(spark: SparkSession, name: str) -> str:
+    """A JDBC URL of an embedded (in-process, serverless) Derby database under the local checkpoint folder.
+
+    Only for single-machine sessions: an embedded database lives in one JVM.
+    """
+    root = new_workspace(spark, name)
+    if root.startswith("file:"):
+        root = root[len("file:") :]
+    if "://" in root:
+        raise ValueError("an embedded database needs a local checkpoint folder; pass a database URL instead")
+    return f"jdbc:derby:{root}/db;create=true"
+
+
+def batched_db_write(
+    spark: SparkSession,
+    folder: str,
+    url: str | None = None,
+    driver: str | None = None,
+    table: str = "CRIME_PER_DISTRICT_DAY",
+) -> DataFrame:
+    """Write recomputed daily counts to a keyed database table in batches of at most 1,000 rows.
+
+    Without ``url`` an embedded Derby database is created for the run. The
+    rows are staged and merged by (district, window_start), with up to five
+    retries, so the table holds each row exactly once. Returns the table read
+    back, split into four reads by district.
+    """
+    prepare(spark)
+    if url is None:
+        url, driver = embedded_database_url(spark, "batched-db-write"), EMBEDDED_DERBY_DRIVER
+    target = JdbcKeyedTable(spark, url, table, DAILY_KEY, DAILY_SCHEMA, driver=driver).create()
+    target.upsert(windows.daily_district_counts(incidents(spark, folder)))
+    return target.read("district", 1, 32, 4)

@@ -34,6 +34,7 @@ JOBS = {
     "csv_daily_district_counts": csv_jobs.csv_daily_district_counts,
     "csv_anomalies": csv_jobs.csv_anomalies,
     "daily_upsert": store_jobs.daily_upsert,
+    "batched_db_write": store_jobs.batched_db_write,
     "anomaly_upsert": store_jobs.anomaly_upsert,
     "csv_daily_backfill_upsert": csv_jobs.csv_daily_backfill_upsert,
 }

@@ -47,3 +47,19 @@ def test_bulk_lines(spark):
         '{"index":{"_index":"location","_id":"crime-0-1"}}',
         '{"location":{"lat":null,"lon":null}}',
     ]
+
+
+def test_database_upsert_twice_equals_once(spark):
+    from pyspark.sql import types as T
+
+    from incidentflow.plans.store_jobs import EMBEDDED_DERBY_DRIVER, embedded_database_url
+    from incidentflow.sinks.jdbc import JdbcKeyedTable
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.IntegerType())])
+    table = JdbcKeyedTable(spark, embedded_database_url(spark, "tests-db"), "T", ["k"], schema, driver=EMBEDDED_DERBY_DRIVER, batch_rows=1)
+    table.create()
+    table.upsert(spark.createDataFrame([("A", 5)], schema))
+    new = spark.createDataFrame([("A", 7), ("B", 1)], schema)
+    table.upsert(new)
+    table.upsert(new)
+    assert sorted(tuple(r) for r in table.read().collect()) == [("A", 7), ("B", 1)]
