@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schema import MESSAGE_SCHEMA, TOPIC
+from .tables import spread
 
 ARRIVAL_ORDER = ("timestamp", "partition", "offset")
 
@@ -33,7 +34,7 @@ def read_topic(spark: SparkSession, source: str, topic: str = TOPIC, bootstrap_s
             .option("endingOffsets", "latest")
             .load()
         )
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(source).where(F.col("topic") == F.lit(topic))
+    return spread(spark.read.schema(MESSAGE_SCHEMA).parquet(source).where(F.col("topic") == F.lit(topic)))
 
 
 def stream_topic(
