@@ -74,11 +74,14 @@ def raw_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def replay_in_arrival_order(messages: DataFrame, folder: str, segments: int) -> str:
-    """Write ``messages`` as ``segments`` arrival-ordered files under ``folder``; returns the stream folder.
-
-    Segments are written one after another, so their files' modification
-    times follow arrival order. Each segment is written by one task.
+def replay_in_arrival_order(messages: DataFrame, folder: str, segments: int) -> tuple[str, int]:
+    """Write ``messages`` as ``segments`` arrival-ordered segments under ``folder``.
+
+    Returns the stream folder and the number of files per segment; a stream
+    reading that many files per trigger takes exactly one segment per
+    micro-batch. Segments are written one after another, so their files'
+    modification times follow arrival order; each segment is split into the
+    same number of files so that a micro-batch is decoded by several tasks.
     """
     spark = messages.sparkSession
     staged = f"{folder}/_by_segment"
@@ -91,11 +94,12 @@ def replay_in_arrival_order(messages: DataFrame, folder: str, segments: int) ->
         .parquet(staged)
     )
     stream_folder = f"{folder}/topic"
-    present = sorted(r[0] for r in spark.read.parquet(staged).select("segment").distinct().collect())
-    for seg in present:
+    sizes = {r["segment"]: r["count"] for r in spark.read.parquet(staged).groupBy("segment").count().collect()}
+    files = max(1, min([spark.sparkContext.defaultParallelism, *sizes.values()]))
+    for seg in sorted(sizes):
         part = spark.read.schema(MESSAGE_SCHEMA).parquet(f"{staged}/segment={seg}")
-        part.sortWithinPartitions(*order).coalesce(1).write.mode("append").parquet(stream_folder)
-    return stream_folder
+        part.repartition(files).write.mode("append").parquet(stream_folder)
+    return stream_folder, files
 
 
 def publish_messages(

@@ -38,14 +38,16 @@ DELAY_HOURS = 6  # watermark delay of the job for topics with several partitions
 QUARANTINE_SCHEMA = "partition int, offset bigint, reason string"
 
 
-def replayed_topic(spark: SparkSession, folder: str, workspace: str, segments: int = SEGMENTS) -> str:
-    """Replay the topic table into arrival-ordered segments; returns the stream folder."""
+def replayed_topic(spark: SparkSession, folder: str, workspace: str, segments: int = SEGMENTS) -> tuple[str, int]:
+    """Replay the topic table into arrival-ordered segments; returns the stream folder and files per segment."""
     prepare(spark)
     return replay_in_arrival_order(read_topic(spark, table_path(folder, MESSAGES)), f"{workspace}/replay", segments)
 
 
-def classified_stream(spark: SparkSession, stream_folder: str) -> DataFrame:
-    return messages.classify_messages(stream_topic(spark, stream_folder))
+def classified_stream(spark: SparkSession, source: tuple[str, int]) -> DataFrame:
+    """The replayed topic as a stream, one segment per micro-batch, classified."""
+    stream_folder, files_per_segment = source
+    return messages.classify_messages(stream_topic(spark, stream_folder, max_per_trigger=files_per_segment))
 
 
 def run_until_done(writer: DataStreamWriter) -> None:
