@@ -12,7 +12,7 @@ the direct ``window`` form instead; see ``incidentflow.streaming``.)
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.zones import UTC, event_time, local_reading
@@ -119,6 +119,32 @@ def closed_only(windows: DataFrame, incidents: DataFrame, zone: str = UTC, delay
     return windows.where(F.col("window_end") + F.expr(f"INTERVAL {delay_seconds} SECONDS") <= horizon)
 
 
+def closed_daily_district_counts(incidents: DataFrame, zone: str = UTC, delay_seconds: int = 0) -> DataFrame:
+    """Daily counts of the days a watermark of ``delay_seconds`` has closed after all incidents.
+
+    One aggregation serves both the counts and the horizon: district-less
+    incidents form their own group, which only contributes its latest event
+    time, so the incidents are decoded and shuffled once. The horizon is then
+    a maximum over the aggregate, one row per district and day, which stays
+    small however many incidents there are.
+    """
+    et = event_time(F.col("occurred_at"), zone)
+    per_day = incidents.groupBy(F.col("district"), F.window(et, DAY).alias("w")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("domestic")).alias("d"), F.max(et).alias("latest")
+    )
+    horizon = F.max("latest").over(Window.partitionBy())
+    closed = per_day.withColumn("horizon", horizon).where(
+        F.col("district").isNotNull() & (F.col("w.end") + F.expr(f"INTERVAL {delay_seconds} SECONDS") <= F.col("horizon"))
+    )
+    return closed.select(
+        F.col("n").cast("int").alias("total_crimes"),
+        F.col("d").cast("int").alias("domestic_crimes"),
+        "district",
+        F.col("w.start").alias("window_start"),
+        F.col("w.end").alias("window_end"),
+    )
+
+
 def with_local_bounds(windows: DataFrame, zone: str) -> DataFrame:
     """Window bounds as zone-less wall-clock readings in ``zone``, as a result table stores them."""
     return windows.withColumn("window_start", local_reading(F.col("window_start"), zone)).withColumn(

@@ -310,6 +310,18 @@ SELECT s.* FROM crime_per_district_day s
 WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.district = s.district AND f.window_start = s.window_start)
 """
 
+DISTRICT_DAY_RECONCILIATION_SQL = f"""
+WITH fresh AS ({DAILY_DISTRICT_COUNTS_SQL})
+SELECT coalesce(s.district, f.district) AS district, coalesce(s.window_start, f.window_start) AS window_start,
+       s.total_crimes AS stored_total, s.domestic_crimes AS stored_domestic, s.window_end AS stored_end,
+       f.total_crimes AS recomputed_total, f.domestic_crimes AS recomputed_domestic, f.window_end AS recomputed_end,
+       CASE WHEN f.district IS NULL THEN 'not_in_topic' WHEN s.district IS NULL THEN 'missing_in_store' ELSE 'differs' END AS status
+FROM crime_per_district_day s FULL OUTER JOIN fresh f ON s.district = f.district AND s.window_start = f.window_start
+WHERE f.district IS NULL OR s.district IS NULL
+   OR s.total_crimes IS DISTINCT FROM f.total_crimes OR s.domestic_crimes IS DISTINCT FROM f.domestic_crimes
+   OR s.window_end IS DISTINCT FROM f.window_end
+"""
+
 ORACLES: dict[str, str] = {
     "decode_json": DECODED_MESSAGES_SQL,
     "daily_district_counts": DAILY_DISTRICT_COUNTS_SQL,
@@ -337,4 +349,5 @@ ORACLES: dict[str, str] = {
     "batched_db_write": DAILY_DISTRICT_COUNTS_SQL,
     "anomaly_upsert": ANOMALY_UPSERT_SQL,
     "csv_daily_backfill_upsert": CSV_DAILY_BACKFILL_UPSERT_SQL,
+    "district_day_reconciliation": DISTRICT_DAY_RECONCILIATION_SQL,
 }

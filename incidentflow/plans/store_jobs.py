@@ -34,6 +34,45 @@ def stored_anomalies(spark: SparkSession, folder: str, workspace: str) -> KeyedT
     return table.create(read_table(spark, folder, ANOMALY_TABLE))
 
 
+def district_day_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored daily rows against counts recomputed from the topic, keys that differ only.
+
+    One row per (district, window_start) where the stored and recomputed rows
+    disagree or only one exists: district, window_start, stored_total,
+    recomputed_total, stored_domestic, recomputed_domestic, stored_end,
+    recomputed_end and status (missing_in_store, not_in_topic, differs).
+    """
+    prepare(spark)
+    stored = read_table(spark, folder, DAILY_TABLE).select(
+        "district",
+        "window_start",
+        F.col("total_crimes").alias("stored_total"),
+        F.col("domestic_crimes").alias("stored_domestic"),
+        F.col("window_end").alias("stored_end"),
+    )
+    fresh = windows.daily_district_counts(incidents(spark, folder)).select(
+        "district",
+        "window_start",
+        F.col("total_crimes").alias("recomputed_total"),
+        F.col("domestic_crimes").alias("recomputed_domestic"),
+        F.col("window_end").alias("recomputed_end"),
+    )
+    both = stored.withColumn("in_store", F.lit(True)).join(
+        fresh.withColumn("in_topic", F.lit(True)), ["district", "window_start"], "full_outer"
+    )
+    differs = (
+        ~F.col("stored_total").eqNullSafe(F.col("recomputed_total"))
+        | ~F.col("stored_domestic").eqNullSafe(F.col("recomputed_domestic"))
+        | ~F.col("stored_end").eqNullSafe(F.col("recomputed_end"))
+    )
+    status = (
+        F.when(F.col("in_topic").isNull(), F.lit("not_in_topic"))
+        .when(F.col("in_store").isNull(), F.lit("missing_in_store"))
+        .when(differs, F.lit("differs"))
+    )
+    return both.withColumn("status", status).where(F.col("status").isNotNull()).drop("in_store", "in_topic")
+
+
 def daily_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Recompute daily counts from the topic and upsert them into the stored daily table."""
     prepare(spark)

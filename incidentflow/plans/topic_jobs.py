@@ -69,8 +69,19 @@ def anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 def closed_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Daily rows whose window a no-delay watermark has closed after the whole topic."""
-    inc = incidents(spark, folder)
-    return windows.closed_only(windows.daily_district_counts(inc), inc)
+    return windows.closed_daily_district_counts(incidents(spark, folder))
+
+
+def rejects_by_reason(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined messages per publish day and reason, to watch the producer's data quality.
+
+    Columns: publish_day, reason, messages.
+    """
+    classified = messages.classify_messages(topic(spark, folder).withColumnRenamed("timestamp", "published_at"), carry=("published_at",))
+    rejected = classified.where(F.col("reason").isNotNull())
+    return rejected.groupBy(F.to_date("published_at").alias("publish_day"), "reason").agg(
+        F.count(F.lit(1)).alias("messages")
+    )
 
 
 def late_rows(spark: SparkSession, folder: str) -> DataFrame:

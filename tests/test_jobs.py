@@ -118,3 +118,9 @@ def test_anomaly_upsert_writes_true_end(spark, medium):
     fresh = topic_jobs.anomalies(spark, medium).select("primary_type", "district", "window_start")
     joined = table.join(fresh, ["primary_type", "district", "window_start"])
     assert joined.where(F.col("window_end") != F.col("window_start") + F.expr("INTERVAL 5 HOURS")).count() == 0
+
+
+def test_rejects_by_reason_counts_every_rejected_message(spark, medium):
+    summary = topic_jobs.rejects_by_reason(spark, medium)
+    assert summary.agg(F.sum("messages")).first()[0] == topic_jobs.message_rejects(spark, medium).count()
+    assert summary.count() == summary.select("publish_day", "reason").distinct().count()

@@ -37,6 +37,7 @@ JOBS = {
     "batched_db_write": store_jobs.batched_db_write,
     "anomaly_upsert": store_jobs.anomaly_upsert,
     "csv_daily_backfill_upsert": csv_jobs.csv_daily_backfill_upsert,
+    "district_day_reconciliation": store_jobs.district_day_reconciliation,
 }
 
 
