@@ -23,10 +23,6 @@ WINDOW_HOURS = 5
 THRESHOLD = 14
 
 
-def with_event_time(incidents: DataFrame, zone: str = UTC) -> DataFrame:
-    return incidents.withColumn("event_time", event_time(F.col("occurred_at"), zone))
-
-
 def _keyed(incidents: DataFrame) -> DataFrame:
     return incidents.where(F.col("district").isNotNull())
 
@@ -104,21 +100,6 @@ def anomalies(incidents: DataFrame, zone: str = UTC, threshold: int = THRESHOLD)
     return above_threshold(sliding_counts(incidents, zone), threshold)
 
 
-def latest_event_time(incidents: DataFrame, zone: str = UTC) -> Column:
-    """The latest event time among ``incidents`` as a scalar subquery."""
-    return incidents.select(F.max(event_time(F.col("occurred_at"), zone))).scalar()
-
-
-def closed_only(windows: DataFrame, incidents: DataFrame, zone: str = UTC, delay_seconds: int = 0) -> DataFrame:
-    """Windows a watermark of ``delay_seconds`` has closed once every incident has been read.
-
-    A window is closed when its end plus the delay is at or before the latest
-    event time among all accepted incidents, district-less ones included.
-    """
-    horizon = latest_event_time(incidents, zone)
-    return windows.where(F.col("window_end") + F.expr(f"INTERVAL {delay_seconds} SECONDS") <= horizon)
-
-
 def closed_daily_district_counts(incidents: DataFrame, zone: str = UTC, delay_seconds: int = 0) -> DataFrame:
     """Daily counts of the days a watermark of ``delay_seconds`` has closed after all incidents.
 

@@ -86,7 +86,7 @@ def echo_lines(lines: DataFrame) -> None:
     lines.foreachPartition(show)
 
 
-def quarantine_query(classified: DataFrame, workspace: str) -> DataFrame:
+def quarantine_query(classified: DataFrame) -> DataFrame:
     """The rejected messages of a stream, to be written to the quarantine folder."""
     return classified.where(F.col("reason").isNotNull()).select("partition", "offset", "reason")
 
@@ -194,7 +194,7 @@ def stream_daily_counts_job(spark: SparkSession, folder: str, echo: bool = True)
     source = replayed_topic(spark, folder, work)
     table = _stored_daily(spark, folder, work)
     classified = classified_stream(spark, source)
-    run_until_done(_file_sink(quarantine_query(classified, work), f"{work}/quarantine", f"{work}/checkpoints/quarantine"))
+    run_until_done(_file_sink(quarantine_query(classified), f"{work}/quarantine", f"{work}/checkpoints/quarantine"))
     run_until_done(_daily_writer(messages.accepted_incidents(classified), table, f"{work}/checkpoints/daily", echo))
     return table.read()
 
@@ -205,7 +205,7 @@ def stream_anomaly_job(spark: SparkSession, folder: str, echo: bool = True) -> D
     source = replayed_topic(spark, folder, work)
     table = _stored_anomalies(spark, folder, work)
     classified = classified_stream(spark, source)
-    run_until_done(_file_sink(quarantine_query(classified, work), f"{work}/quarantine", f"{work}/checkpoints/quarantine"))
+    run_until_done(_file_sink(quarantine_query(classified), f"{work}/quarantine", f"{work}/checkpoints/quarantine"))
     run_until_done(_anomaly_writer(messages.accepted_incidents(classified), table, f"{work}/checkpoints/anomalies", echo))
     return table.read()
 
@@ -233,7 +233,7 @@ def streaming_three_outputs_job(spark: SparkSession, folder: str, echo: bool = F
     classified = classified_stream(spark, source)
     accepted = messages.accepted_incidents(classified)
     started = [
-        _file_sink(quarantine_query(classified, work), f"{work}/quarantine", f"{work}/checkpoints/quarantine"),
+        _file_sink(quarantine_query(classified), f"{work}/quarantine", f"{work}/checkpoints/quarantine"),
         _daily_writer(accepted, daily, f"{work}/checkpoints/daily", echo),
         _anomaly_writer(accepted, found, f"{work}/checkpoints/anomalies", echo),
         _map_index_writer(accepted, index, f"{work}/checkpoints/index"),
@@ -285,7 +285,7 @@ def topic_archive_stream(spark: SparkSession, folder: str, stop_after: int = SEG
         archive = messages.accepted_incidents(classified).withColumn("event_day", F.to_date("occurred_at"))
         return [
             _file_sink(archive, f"{work}/incidents", f"{work}/checkpoints/incidents", partition_by=["event_day"]),
-            _file_sink(quarantine_query(classified, work), f"{work}/quarantine", f"{work}/checkpoints/quarantine"),
+            _file_sink(quarantine_query(classified), f"{work}/quarantine", f"{work}/checkpoints/quarantine"),
         ]
 
     first = writers()

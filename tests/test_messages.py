@@ -71,6 +71,7 @@ def classified(spark):
 @pytest.mark.parametrize("i", range(len(CASES)))
 def test_reason(classified, i):
     assert classified[i]["reason"] == CASES[i][1]
+    assert classified[i]["reason"] in (None, *messages.REJECT_REASONS)
 
 
 def test_missing_fields_take_defaults(classified):
