@@ -12,7 +12,7 @@ the direct ``window`` form instead; see ``incidentflow.streaming``.)
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.zones import UTC, event_time, local_reading

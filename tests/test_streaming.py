@@ -9,7 +9,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from incidentflow.operators import messages, ordering, windows
+from incidentflow.operators import messages, ordering
 from incidentflow.schema import MESSAGE_SCHEMA
 from incidentflow.session import checkpoint_root
 from incidentflow.sources.topic import stream_topic
