@@ -174,10 +174,20 @@ SELECT floor(lat * 100)::BIGINT AS lat_cell, floor(lon * 100)::BIGINT AS lon_cel
 FROM ({GEO_POINTS_SQL}) WHERE index_name = 'locationv2' GROUP BY 1, 2
 """
 
-READ_RESULTS_SQL = "SELECT total_crimes, domestic_crimes, district, window_start, window_end FROM crime_per_district_day"
+# The stored tables with their instants read as UTC wall-clock values, as the jobs hold them.
+STORED_DAILY = (
+    "(SELECT total_crimes, domestic_crimes, district, timezone('UTC', window_start) AS window_start,"
+    " timezone('UTC', window_end) AS window_end FROM crime_per_district_day)"
+)
+STORED_ANOMALIES = (
+    "(SELECT total_crimes, primary_type, district, timezone('UTC', window_start) AS window_start,"
+    " timezone('UTC', window_end) AS window_end FROM crimes_anomaly)"
+)
+
+READ_RESULTS_SQL = f"SELECT total_crimes, domestic_crimes, district, window_start, window_end FROM {STORED_DAILY}"
 
-ANOMALY_END_REPAIR_SQL = """
-SELECT total_crimes, primary_type, district, window_start, window_start + INTERVAL 5 HOUR AS window_end FROM crimes_anomaly
+ANOMALY_END_REPAIR_SQL = f"""
+SELECT total_crimes, primary_type, district, window_start, window_start + INTERVAL 5 HOUR AS window_end FROM {STORED_ANOMALIES}
 """
 
 # CSV rows typed by the record contract.
@@ -289,7 +299,7 @@ DAILY_UPSERT_SQL = f"""
 WITH fresh AS ({DAILY_DISTRICT_COUNTS_SQL})
 SELECT * FROM fresh
 UNION ALL
-SELECT s.* FROM crime_per_district_day s
+SELECT s.* FROM {STORED_DAILY} s
 WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.district = s.district AND f.window_start = s.window_start)
 """
 
@@ -297,7 +307,7 @@ ANOMALY_UPSERT_SQL = f"""
 WITH fresh AS ({ANOMALIES_SQL})
 SELECT * FROM fresh
 UNION ALL
-SELECT s.* FROM crimes_anomaly s
+SELECT s.* FROM {STORED_ANOMALIES} s
 WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.primary_type = s.primary_type AND f.district = s.district
                   AND f.window_start = s.window_start)
 """
@@ -306,7 +316,7 @@ CSV_DAILY_BACKFILL_UPSERT_SQL = f"""
 WITH fresh AS ({CSV_DAILY_DISTRICT_COUNTS_SQL})
 SELECT * FROM fresh
 UNION ALL
-SELECT s.* FROM crime_per_district_day s
+SELECT s.* FROM {STORED_DAILY} s
 WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.district = s.district AND f.window_start = s.window_start)
 """
 
@@ -316,7 +326,7 @@ SELECT coalesce(s.district, f.district) AS district, coalesce(s.window_start, f.
        s.total_crimes AS stored_total, s.domestic_crimes AS stored_domestic, s.window_end AS stored_end,
        f.total_crimes AS recomputed_total, f.domestic_crimes AS recomputed_domestic, f.window_end AS recomputed_end,
        CASE WHEN f.district IS NULL THEN 'not_in_topic' WHEN s.district IS NULL THEN 'missing_in_store' ELSE 'differs' END AS status
-FROM crime_per_district_day s FULL OUTER JOIN fresh f ON s.district = f.district AND s.window_start = f.window_start
+FROM {STORED_DAILY} s FULL OUTER JOIN fresh f ON s.district = f.district AND s.window_start = f.window_start
 WHERE f.district IS NULL OR s.district IS NULL
    OR s.total_crimes IS DISTINCT FROM f.total_crimes OR s.domestic_crimes IS DISTINCT FROM f.domestic_crimes
    OR s.window_end IS DISTINCT FROM f.window_end

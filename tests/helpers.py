@@ -41,7 +41,8 @@ def spark_rows(df: DataFrame) -> tuple[list[str], list[tuple]]:
 
 def duckdb_rows(folder: str, sql: str, columns: list[str]) -> list[tuple]:
     con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
+    # A zone other than UTC, so a statement cannot depend on the session's zone.
+    con.execute("SET TimeZone='America/Chicago'")
     for name in os.listdir(folder):
         if name.endswith(".parquet"):
             con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM '{os.path.join(folder, name)}'")
