@@ -52,12 +52,23 @@ def validate_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_validated(rows: DataFrame, workspace: str) -> tuple[DataFrame, DataFrame]:
-    """Write accepted rows as a typed table and rejected rows with reasons aside; read both back."""
+    """Write accepted rows as a typed table and rejected rows with reasons aside; read both back.
+
+    The rows are validated once: they are written with their reasons,
+    partitioned by outcome, so the rejects table is the rejected partition and
+    the typed table is built from the accepted one without re-reading the
+    source.
+    """
     spark = rows.sparkSession
-    accepted, rejected = records.split_valid(rows)
-    accepted.write.parquet(f"{workspace}/incidents")
-    rejected.write.parquet(f"{workspace}/rejects")
-    return spark.read.parquet(f"{workspace}/incidents"), spark.read.parquet(f"{workspace}/rejects")
+    classified = records.with_reasons(rows).withColumn("accepted", F.size("reasons") == 0)
+    classified.write.partitionBy("accepted").parquet(f"{workspace}/classified")
+    schema = classified.drop("accepted").schema
+    accepted = spark.read.schema(schema).parquet(f"{workspace}/classified/accepted=true")
+    extra = [c for c in rows.columns if c not in {f.csv_name for f in FIELDS}]
+    accepted.select(*extra, *records.typed_columns()).write.parquet(f"{workspace}/incidents")
+    rejects = spark.read.schema(schema).parquet(f"{workspace}/classified/accepted=false")
+    typed_schema = rows.select(*extra, *records.typed_columns()).schema
+    return spark.read.schema(typed_schema).parquet(f"{workspace}/incidents"), rejects
 
 
 def accepted_csv_incidents(spark: SparkSession, folder: str) -> DataFrame:
