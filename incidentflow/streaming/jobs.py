@@ -133,6 +133,15 @@ def stream_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return _windows_to_files(spark, folder, queries.anomalies_stream, "stream-anomalies").select(*ANOMALY_COLUMNS)
 
 
+def stream_anomalies_delayed(spark: SparkSession, folder: str, delay_hours: int = DELAY_HOURS) -> DataFrame:
+    """As ``stream_anomalies`` with a watermark that tolerates ``delay_hours`` of disorder."""
+
+    def build(accepted: DataFrame) -> DataFrame:
+        return queries.anomalies_stream(accepted, delay_seconds=delay_hours * 3600)
+
+    return _windows_to_files(spark, folder, build, "stream-anomalies-delayed").select(*ANOMALY_COLUMNS)
+
+
 def stream_map_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Running incident counts per map cell, kept in a keyed table updated as messages arrive."""
     work = new_workspace(spark, "stream-map-cells")

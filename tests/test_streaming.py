@@ -148,3 +148,17 @@ def test_map_index_has_one_document_per_message(spark, small):
 
     got = sorted(tuple(r) for r in jobs.stream_map_index_job(spark, small).collect())
     assert got == sorted(tuple(r) for r in topic_jobs.geo_documents(spark, small).collect())
+
+
+def test_stream_anomalies_delayed_within_bounds(spark, medium):
+    """Emitted bursts are closed under the delayed watermark, unique, and never above the full count."""
+    from incidentflow.plans import topic_jobs
+
+    rows = jobs.stream_anomalies_delayed(spark, medium).collect()
+    full = {(r["primary_type"], r["district"], r["window_start"]): r["total_crimes"] for r in topic_jobs.sliding_counts(spark, medium).collect()}
+    horizon = topic_jobs.incidents(spark, medium).agg(F.max("occurred_at")).first()[0]
+    keys = [(r["primary_type"], r["district"], r["window_start"]) for r in rows]
+    assert len(keys) == len(set(keys))
+    for r, key in zip(rows, keys):
+        assert 14 < r["total_crimes"] <= full[key]
+        assert r["window_end"] + dt.timedelta(hours=6) <= horizon
