@@ -18,7 +18,7 @@ from incidentflow.streaming import jobs, queries
 D = dt.datetime
 
 
-def message(i: int, at: dt.datetime, primary_type: str = "THEFT", district: int = 18):
+def message(i: int, at: dt.datetime, primary_type: str = "THEFT", district: int | None = 18):
     # A made-up incident message.
     value = {
         "ID": i, "Case_Number": f"ZZ{i}", "Date": at.strftime("%Y-%m-%dT%H:%M:%S"), "Block": "B", "IUCR": "0820",
@@ -162,3 +162,13 @@ def test_stream_anomalies_delayed_within_bounds(spark, medium):
     for r, key in zip(rows, keys):
         assert 14 < r["total_crimes"] <= full[key]
         assert r["window_end"] + dt.timedelta(hours=6) <= horizon
+
+
+def test_district_less_messages_advance_the_watermark(spark):
+    """A district-less message still closes earlier days (the filter stays above the watermark)."""
+    folder = f"{checkpoint_root(spark)}/tests/stream-{uuid.uuid4().hex[:8]}"
+    events = [message(0, day(8, 10)), message(1, day(9, 0), district=None)]
+    for row in events:
+        spark.createDataFrame([row], MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/topic")
+    rows = run(spark, folder, queries.daily_counts_stream)
+    assert [(r["district"], r["window_start"].day, r["total_crimes"]) for r in rows] == [(18, 8, 1)]
