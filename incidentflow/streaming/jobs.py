@@ -289,18 +289,19 @@ def topic_archive_stream(spark: SparkSession, folder: str, stop_after: int = SEG
     work = new_workspace(spark, "topic-archive")
     source = replayed_topic(spark, folder, work)
 
-    def writers() -> list[DataStreamWriter]:
-        classified = classified_stream(spark, source)
-        archive = messages.accepted_incidents(classified).withColumn("event_day", F.to_date("occurred_at"))
-        return [
-            _file_sink(archive, f"{work}/incidents", f"{work}/checkpoints/incidents", partition_by=["event_day"]),
-            _file_sink(quarantine_query(classified), f"{work}/quarantine", f"{work}/checkpoints/quarantine"),
-        ]
-
-    first = writers()
-    run_then_stop(first[0], stop_after)
-    run_until_done(first[1])
-    for w in writers()[:1]:
-        run_until_done(w)
-    archived = messages.accepted_incidents(classified_stream(spark, source)).withColumn("event_day", F.to_date("occurred_at"))
-    return spark.read.schema(archived.schema).parquet(f"{work}/incidents").select("partition", "offset", *INCIDENT_COLUMNS)
+    def archive_writer() -> tuple[DataStreamWriter, DataFrame]:
+        archive = messages.accepted_incidents(classified_stream(spark, source)).withColumn(
+            "event_day", F.to_date("occurred_at")
+        )
+        writer = _file_sink(archive, f"{work}/incidents", f"{work}/checkpoints/incidents", partition_by=["event_day"])
+        return writer, archive
+
+    quarantine = _file_sink(
+        quarantine_query(classified_stream(spark, source)), f"{work}/quarantine", f"{work}/checkpoints/quarantine"
+    )
+    first_leg, archive = archive_writer()
+    run_then_stop(first_leg, stop_after)
+    run_until_done(quarantine)
+    resumed, _ = archive_writer()
+    run_until_done(resumed)
+    return spark.read.schema(archive.schema).parquet(f"{work}/incidents").select("partition", "offset", *INCIDENT_COLUMNS)
