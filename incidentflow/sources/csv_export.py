@@ -14,7 +14,9 @@ identity or a flip; the state at any line is the value of the last constant
 before it, flipped once per flip since. This is a prefix computation, done per
 fixed-size chunk of lines and folded over a small per-chunk table, so no single
 task has to hold a whole file. Only records that really span lines are
-regrouped; single-line records never leave their partition.
+regrouped; single-line records never leave their partition. The line states
+and the parsed records are each checkpointed once, since several branches of
+the job read them.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..schema import FIELDS
+from ..session import checkpoint_root
 
 CHUNK_LINES = 1_000_000
 
@@ -132,6 +135,11 @@ def export_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFram
         "in_quote", F.when(F.col("chunk_start"), F.col("if_in")).otherwise(F.col("if_out"))
     )
     lines_state = lines_state.withColumn("ends_in_quote", end_state(F.col("in_quote")))
+    # Several branches below read the line states; checkpointing them once to the
+    # shared checkpoint folder keeps Spark from recomputing the scan and the
+    # windows for each branch, and fixes them if a task is retried.
+    checkpoint_root(lines.sparkSession)
+    lines_state = lines_state.select("file_name", "chunk", "line_no", "line", "in_quote", "ends_in_quote").checkpoint()
     starts = ~F.col("in_quote") & (F.col("line") != F.lit(""))
     single = lines_state.where(starts & ~F.col("ends_in_quote")).select("file_name", "line_no", F.col("line").alias("record"))
 
@@ -163,7 +171,8 @@ def csv_scan(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     Columns: file_name, line_no (the record's first line) and the 22 lower-case
     field names. An empty field is ``""``; a field a short record lacks is null.
     """
-    records = export_records(lines, chunk_lines).withColumn("fields", split_fields(F.col("record")))
+    # Read twice (headers and body), so parsed once and checkpointed.
+    records = export_records(lines, chunk_lines).withColumn("fields", split_fields(F.col("record"))).checkpoint()
     headers = records.groupBy("file_name").agg(
         F.min("line_no").alias("header_line"), F.min_by("fields", "line_no").alias("header")
     )
