@@ -106,7 +106,7 @@ def classify_messages(messages: DataFrame, carry: tuple[str, ...] = ()) -> DataF
         "_null",
         "_utf8",
         (F.col("_map").isNotNull() & F.col("_closed")).alias("_object"),
-        F.exists(F.map_keys("_map"), lambda k: ~F.array_contains(names, k)).alias("_unknown"),
+        (F.size(F.array_except(F.map_keys("_map"), names)) > 0).alias("_unknown"),
         *[F.try_element_at(F.col("_map"), F.lit(n)).alias(_slot(n)) for n in MESSAGE_NAMES],
     )
     typed_in = fields.select(
