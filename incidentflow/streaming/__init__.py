@@ -1,0 +1 @@
+"""Structured Streaming transformations and the streaming jobs built on them."""
