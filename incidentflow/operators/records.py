@@ -1,6 +1,6 @@
 """Typing and validating CSV export rows (22 text columns named like the lower-case header).
 
-Rules of the record contract:
+Rules of the record rules:
 
 * id (64-bit), beat and year (32-bit) are required integers;
 * district, ward, community_area, x_coordinate, y_coordinate (integers) and
@@ -53,7 +53,7 @@ def parse_csv_timestamps(rows: DataFrame) -> DataFrame:
 
 
 def failing_columns() -> Column:
-    """The lower-case names of the columns that break the record contract, in ascending order."""
+    """The lower-case names of the columns that break the record rules, in ascending order."""
     checks: list[Column] = []
     for name in ("id", "beat", "year", "date", "updated_on"):
         checks.append(F.when(typed_value(name).isNull(), F.lit(name)))

@@ -87,7 +87,7 @@ def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Export records that fail the record contract: file_name, line_no, reasons; written to a rejects table."""
+    """Export records that fail the record rules: file_name, line_no, reasons; written to a rejects table."""
     scanned = csv_export.csv_scan(export_lines(spark, folder))
     failing = records.with_reasons(scanned).where(F.size("reasons") > 0)
     target = f"{new_workspace(spark, 'csv-rejects')}/rejects"

@@ -2,7 +2,7 @@
 
 Each statement reads the stored tables registered as views under their names
 (``crime_messages``, ``incident_csv``, ``location_docs``, ...). The accepted
-topic messages are decoded in SQL with the same contract the Spark decoder
+topic messages are decoded in SQL with the same rules the Spark decoder
 applies, so the comparisons check decoding as well.
 """
 
@@ -190,7 +190,7 @@ ANOMALY_END_REPAIR_SQL = f"""
 SELECT total_crimes, primary_type, district, window_start, window_start + INTERVAL 5 HOUR AS window_end FROM {STORED_ANOMALIES}
 """
 
-# CSV rows typed by the record contract.
+# CSV rows typed by the record rules.
 _INT_OK = r"regexp_full_match(trim({c}), '[+-]?[0-9]+') AND TRY_CAST(trim({c}) AS HUGEINT) BETWEEN {lo} AND {hi}"
 
 
