@@ -59,8 +59,13 @@ def run_until_done(writer: DataStreamWriter) -> None:
 
 
 def run_then_stop(writer: DataStreamWriter, batches: int, timeout_s: float = 600.0) -> int:
-    """Run until ``batches`` micro-batches have finished, then stop mid-stream; returns the last batch id."""
-    query = writer.trigger(processingTime="0 seconds").start()
+    """Run until ``batches`` micro-batches have finished, then stop between two batches.
+
+    The stop waits for a moment when no batch is running, so a batch's sink
+    (for instance a ``foreachBatch`` upsert) is never cut off halfway and left
+    running beside the resumed query. Returns the last finished batch id.
+    """
+    query = writer.trigger(processingTime="1 second").start()
     deadline = time.monotonic() + timeout_s
     last = -1
     while time.monotonic() < deadline:
@@ -69,9 +74,9 @@ def run_then_stop(writer: DataStreamWriter, batches: int, timeout_s: float = 600
         progress = query.lastProgress
         if progress is not None:
             last = int(progress["batchId"])
-            if last + 1 >= batches:
+            if last + 1 >= batches and not query.status["isTriggerActive"]:
                 break
-        time.sleep(0.1)
+        time.sleep(0.05)
     query.stop()
     return last
 
