@@ -8,17 +8,18 @@ from pyspark.sql import DataFrame, functions as F
 from incidentflow.session import checkpoint_root
 
 
-def tree_edges(order: np.ndarray, new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Edges that connect the members of each group in a tree with at most two branches at a node.
+def star_edges(members: np.ndarray, new: np.ndarray) -> np.ndarray:
+    """Distinct edges, a row each, that connect the members of each group to the smallest of them.
 
-    `order` holds members group by group and `new` marks the first of each. No member gets more than
-    three edges from a group, however large it is.
+    `members` come group by group and `new` marks the first of each. Groups that share many members
+    mostly share the smallest one too, and so give the same edges.
     """
+    if not len(members):
+        return np.zeros((0, 2), dtype=members.dtype)
     begin = np.flatnonzero(new)
-    base = np.repeat(begin, np.diff(np.append(begin, len(order))))
-    inner = np.flatnonzero(~new)
-    parent = base[inner] + (inner - base[inner] - 1) // 2
-    return order[inner], order[parent]
+    least = np.repeat(np.minimum.reduceat(members, begin), np.diff(np.append(begin, len(members))))
+    edges = np.stack([members, least], axis=1)[members != least]
+    return np.unique(edges, axis=0)
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -27,8 +28,8 @@ def components(edges: DataFrame) -> DataFrame:
     Returns vertex and component, the smallest vertex that can be reached. Edges may repeat or join a
     vertex to itself; edges with a null end are left out. Each round takes the smallest label among a
     vertex and its neighbours, and then the label of that label, so the number of rounds grows with the
-    logarithm of a component's size. Labels are checkpointed, which also lets Spark split the join on a
-    label that a large component shares.
+    logarithm of a component's size. Labels and edges are checkpointed, which also lets Spark split
+    the joins on a vertex with many edges and on a label that a large component shares.
     """
     checkpoint_root(edges.sparkSession)
     both = edges.where("a IS NOT NULL AND b IS NOT NULL").select("a", "b")

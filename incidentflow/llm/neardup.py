@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from incidentflow.llm.chunks import group_by_shard, pack, shard_parts, unpack
-from incidentflow.llm.graph import components, tree_edges
+from incidentflow.llm.graph import components, star_edges
 from incidentflow.llm.words import mix, salt, shingles, split_words
 from incidentflow.session import new_workspace
 
@@ -80,7 +80,7 @@ def _scan(docs: DataFrame, width: int, n_shards: int) -> DataFrame:
                 leaf, doc = leaves(np.concatenate(tokens)[at])
                 shard, member = (leaf % np.uint64(n_shards)).astype(np.int64), distinct[doc]
                 order, new = group_by_shard(leaf, shard)
-                rows.append(("edges", 0, b"", b"", *tree_edges(member[order], new), []))
+                rows.append(("edges", 0, b"", b"", *star_edges(member[order], new).T, []))
                 head = order[new]
                 rows += [("leaves", number, pack(leaf[head[part]]), pack(member[head[part]]), [], [], []) for number, part in shard_parts(shard[head])]
             numbers = pa.list_(pa.int64())
@@ -98,8 +98,7 @@ def _meet(table: pa.Table) -> pa.Table:
     order = np.argsort(leaf)
     new = np.ones(len(order), dtype=bool)
     new[1:] = leaf[order[1:]] != leaf[order[:-1]]
-    a, b = tree_edges(member[order], new)
-    pairs = np.unique(np.stack([a, b], axis=1)[a != b], axis=0)
+    pairs = star_edges(member[order], new)
     return pa.table({"a": pa.array(pairs[:, 0]), "b": pa.array(pairs[:, 1])})
 
 
@@ -156,7 +155,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     sets = zipped.select(F.col("left").alias("doc_id"), F.when(F.col("sizes") > 0, F.col("right")).alias("set"), F.col("sizes").alias("n_shingles"))
     local = scan.where("kind = 'edges'").select(F.inline(F.arrays_zip("left", "right"))).toDF("a", "b")
     met = scan.where("kind = 'leaves'").select("shard", "codes", "members").groupBy("shard").applyInArrow(_meet, "a long, b long")
-    candidates = components(local.where("a <> b").union(met))
+    candidates = components(local.union(met))
 
     smallest = sets.where("doc_id IS NOT NULL AND set IS NOT NULL").groupBy("set").agg(F.min("doc_id").alias("doc_id")).checkpoint()
     links = _confirm(docs, smallest, candidates, width, percent, n_docs)
@@ -192,7 +191,7 @@ def _confirm(docs: DataFrame, smallest: DataFrame, candidates: DataFrame, width:
         codes, first = shingles(split_words(table["text"], lower=True), width)
         vertex, component = table["vertex"].to_numpy(), table["component"].to_numpy()
         rows = np.flatnonzero(set_codes(codes, first) == vertex)  # another row may have the same doc_id
-        a, b = [], []
+        edges = [np.zeros((0, 2), dtype=np.int64)]
         for part in np.split(rows, np.flatnonzero(np.diff(component[rows])) + 1):
             if len(part) > 1:
                 sizes = first[part + 1] - first[part]
@@ -201,8 +200,8 @@ def _confirm(docs: DataFrame, smallest: DataFrame, candidates: DataFrame, width:
                 group = linked(own, begin, percent)
                 order = np.argsort(group, kind="stable")
                 new = np.concatenate([[True], np.diff(group[order]) > 0])
-                for ends, found in zip((a, b), tree_edges(vertex[part][order], new)):
-                    ends.append(found)
-        return pa.table({name: pa.array(np.concatenate(ends) if ends else [], pa.int64()) for name, ends in (("a", a), ("b", b))})
+                edges.append(star_edges(vertex[part][order], new))
+        edges = np.concatenate(edges)
+        return pa.table({"a": pa.array(edges[:, 0]), "b": pa.array(edges[:, 1])})
 
     return dealt.select("bin", "low", "high", "vertex", "component", "text").groupBy("bin", "low", "high").applyInArrow(compare, "a long, b long")
