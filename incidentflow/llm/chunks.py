@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 #: Bytes of text in a chunk, about, and the least number of chunks and shards.
@@ -52,3 +53,54 @@ def shard_parts(shards: np.ndarray) -> list[tuple[int, slice]]:
     """Each shard in a sorted array, with the part it takes up."""
     numbers, begin = np.unique(shards, return_index=True)
     return [(int(shard), slice(a, b)) for shard, a, b in zip(numbers, begin, [*begin[1:], len(shards)])]
+
+
+class Asked:
+    """The distinct codes of a chunk, as it asks shards about them.
+
+    `index` tells for each code given which distinct one it is. Values about the distinct codes travel
+    in packed parts, one for each shard, in the order of `codes`.
+    """
+
+    def __init__(self, codes: np.ndarray, n_shards: int):
+        distinct, inverse = np.unique(codes, return_inverse=True)
+        shards = (distinct % np.uint64(n_shards)).astype(np.int64)
+        order = np.argsort(shards, kind="stable")
+        place = np.empty(len(order), dtype=np.int64)
+        place[order] = np.arange(len(order))
+        self.codes, self.index, self.parts = distinct[order], place[inverse], shard_parts(shards[order])
+
+    def parted(self, values: np.ndarray) -> pa.Array:
+        return pa.array([pack(np.ascontiguousarray(values[part])) for _, part in self.parts], pa.binary())
+
+    def rows(self, chunk: int, **values: np.ndarray) -> pa.Table:
+        """A row for each shard, with its part of each of the values."""
+        shards = pa.array([shard for shard, _ in self.parts], pa.int32())
+        return pa.table({"shard": shards, "chunk": pa.array([chunk] * len(self.parts), pa.int32()), **{name: self.parted(x) for name, x in values.items()}})
+
+    def told(self, answers: pa.Table, name: str, dtype: str) -> np.ndarray:
+        """The values that the shards sent back, one for each distinct code."""
+        by_shard = dict(zip(answers["shard"].to_pylist(), answers[name]))
+        parts = [unpack(by_shard[shard].as_py(), dtype) for shard, _ in self.parts]
+        return np.concatenate(parts) if parts else np.zeros(0, dtype)
+
+
+class Gathered:
+    """What several chunks ask one shard: the rows, and the distinct codes among all of them."""
+
+    def __init__(self, table: pa.Table):
+        self.table = table
+        asked = [unpack(data.as_py(), "<u8") for data in table["codes"]]
+        self.ends = np.cumsum([len(codes) for codes in asked])[:-1]
+        self.codes, self.index = np.unique(np.concatenate(asked), return_inverse=True)
+
+    def values(self, name: str, dtype: str) -> np.ndarray:
+        return np.concatenate([unpack(data.as_py(), dtype) for data in self.table[name]])
+
+    def total(self, name: str, dtype: str) -> np.ndarray:
+        """The sum over all chunks for each distinct code."""
+        return np.bincount(self.index, weights=self.values(name, dtype), minlength=len(self.codes))
+
+    def parted(self, values: np.ndarray) -> pa.Array:
+        """Values of the distinct codes, packed for each row in the order of its codes."""
+        return pa.array([pack(np.ascontiguousarray(part)) for part in np.split(values[self.index], self.ends)], pa.binary())

@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from incidentflow.llm import bpe, language, leaks, nearest, neardup, packing, repeats, secrets
+from incidentflow.llm import bpe, language, leaks, nearest, neardup, packing, pitman_yor, repeats, secrets
 from incidentflow.sources.tables import table_path
 
 
@@ -81,3 +81,10 @@ def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents hold which benchmark items, word for word or with up to a fifth of them changed."""
     return leaks.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable a language model finds every document; it learns from all but one fold of seven."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", (fold(7) != 2).alias("learn"))
+    scores = pitman_yor.score_texts(docs, "learn")
+    return scores.select("doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
