@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from incidentflow.llm import bpe, language, leaks, nearest, neardup, packing, pitman_yor, repeats, secrets
+from incidentflow.llm import bpe, language, leaks, nearest, neardup, packing, pitman_yor, quality, repeats, secrets
 from incidentflow.sources.tables import table_path
 
 
@@ -88,3 +88,9 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text", (fold(7) != 2).alias("learn"))
     scores = pitman_yor.score_texts(docs, "learn")
     return scores.select("doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents read like those labelled as good and not toxic, by perplexity."""
+    trusted = _table(spark, folder, "labels").where("quality = 1 AND toxic = 0")
+    return quality.classify(_table(spark, folder, "documents"), trusted)
