@@ -31,13 +31,22 @@ def deal(docs: DataFrame, count: int) -> DataFrame:
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Numbers as bytes, first the lowest byte of each, then the next: sorted or small ones compress well."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
+    """Numbers in compressed form: first the lowest byte of each, then the next, so that the upper bytes
+    of sorted or small numbers take little room."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
 
 
 def unpack(data: bytes, dtype: str) -> np.ndarray:
-    width = np.dtype(dtype).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).reshape(-1).view(dtype)
+    width, count = np.dtype(dtype).itemsize, int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], width * count, codec="zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, count).T).reshape(-1).view(dtype)
+
+
+def coarse(values: np.ndarray) -> np.ndarray:
+    """Numbers rounded to eleven binary digits, which compress better."""
+    bits = np.ascontiguousarray(values, dtype="<f4").view(np.uint32)
+    return ((bits + np.uint32(1 << 12)) & np.uint32(0xFFFFE000)).view("<f4")
 
 
 def group_by_shard(codes: np.ndarray, shards: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
