@@ -54,7 +54,7 @@ class ByteBpe:
         return self.decode(ids[:middle]) + self.decode(ids[middle:])
 
     def _part(self, text: str) -> np.ndarray:
-        return self.encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4", copy=False)
+        return np.array(self.encoding.encode_ordinary(text), dtype="<u4")
 
     def _encode(self, text: str, start: int, stop: int) -> np.ndarray:
         if stop - start <= self.part_chars:

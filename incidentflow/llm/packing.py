@@ -7,50 +7,14 @@ tree over the amounts of room finds that sequence.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from incidentflow.llm.bpe import ByteBpe, byte_bpe
-
-#: White space as the split pattern sees it, then a word. The pattern starts a match wherever white
-#: space follows a word, so these units can be encoded one by one.
-_UNIT = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
-
-#: Units remembered with their ids in each process.
-REMEMBERED = 200_000
-
-
-class UnitEncoder:
-    """Encodes texts unit by unit and remembers the ids of recent units."""
-
-    def __init__(self, bpe: ByteBpe):
-        self.bpe = bpe
-        self.known: dict[str, list[int]] = {}
-
-    def encode(self, text: str) -> list[int]:
-        known, ids = self.known, []
-        for unit in _UNIT.findall(text):
-            part = known.get(unit)
-            if part is None:
-                part = self.bpe.encode(unit).tolist() if len(unit) > 1000 else self.bpe.encoding.encode_ordinary(unit)
-                if len(unit) <= 40:
-                    if len(known) >= REMEMBERED:
-                        known.clear()
-                    known[unit] = part
-            ids += part
-        return ids
-
-
-@lru_cache(maxsize=2)
-def _unit_encoder(rank_lines: bytes) -> UnitEncoder:
-    return UnitEncoder(byte_bpe(rank_lines))
-
+from incidentflow.llm.bpe import byte_bpe
 
 class RoomTree:
     """Which amounts of room from 0 to `size` occur, with the least one of at least a given amount."""
@@ -115,14 +79,14 @@ def pack_tokens(docs: DataFrame, rank_file: str, size: int = 2048, block_tokens:
     ids_type = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _unit_encoder(rank_lines)
-        width = "<u2" if len(encoder.bpe.tokens) <= 1 << 16 and size <= 1 << 16 else "<u4"
+        encoder = byte_bpe(rank_lines)
+        width = "<u2" if len(encoder.tokens) <= 1 << 16 and size <= 1 << 16 else "<u4"
         waiting, tokens = [], 0
         doc_type = None
         for batch in batches:
             doc_type = batch["doc_id"].type
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.array(encoder.encode(text.as_py() or ""), dtype=width)
+                ids = encoder.encode(text.as_py() or "").astype(width)
                 waiting += [(doc_id.as_py(), at, ids[at : at + size]) for at in range(0, len(ids), size)]
                 tokens += len(ids)
                 if tokens >= block_tokens:
