@@ -68,16 +68,16 @@ class Asked:
     """The distinct codes of a chunk, as it asks shards about them.
 
     `index` tells for each code given which distinct one it is. Values about the distinct codes travel
-    in packed parts, one for each shard, in the order of `codes`.
+    in packed parts, one for each shard, in the order of `codes`. `spare` low bits of a code only help to pick its shard.
     """
 
-    def __init__(self, codes: np.ndarray, n_shards: int):
+    def __init__(self, codes: np.ndarray, n_shards: int, spare: int = 0):
         distinct, inverse = np.unique(codes, return_inverse=True)
         shards = (distinct % np.uint64(n_shards)).astype(np.int64)
         order = np.argsort(shards, kind="stable")
         place = np.empty(len(order), dtype=np.int64)
         place[order] = np.arange(len(order))
-        self.codes, self.index, self.parts = distinct[order], place[inverse], shard_parts(shards[order])
+        self.codes, self.index, self.parts = distinct[order] >> np.uint64(spare), place[inverse], shard_parts(shards[order])
 
     def parted(self, values: np.ndarray) -> pa.Array:
         return pa.array([pack(np.ascontiguousarray(values[part])) for _, part in self.parts], pa.binary())

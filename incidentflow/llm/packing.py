@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from incidentflow.llm.bpe import byte_bpe
 
+
 class RoomTree:
     """Which amounts of room from 0 to `size` occur, with the least one of at least a given amount."""
 
