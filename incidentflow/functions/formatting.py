@@ -19,11 +19,14 @@ _EXPONENT_FORM = r"^(-?)([0-9]+)\.?([0-9]*)[eE]([+-]?[0-9]+)$"
 def plain_double(c: Column) -> Column:
     """A double as the shortest decimal that reads back to it, never in exponent form.
 
-    Spark renders doubles with Java's shortest-digit algorithm, switching to an
-    exponent below 1e-3 and from 1e7. Such forms are rewritten positionally from
+    Spark renders doubles as Java does, which before version 19 sometimes gives a
+    digit too many; sixteen digits are taken where they read back too. Java switches
+    to an exponent below 1e-3 and from 1e7. Such forms are rewritten positionally from
     their digits: ``1.0E-4`` becomes ``0.0001`` and ``1.25E7`` ``12500000.0``.
     """
-    s = c.cast("string")
+    shorter = F.format_string("%.15e", c)
+    text = c.cast("string")
+    s = F.when((F.length(text) >= 17) & (shorter.try_cast("double") == c), shorter).otherwise(text)
     sign = F.regexp_extract(s, _EXPONENT_FORM, 1)
     whole = F.regexp_extract(s, _EXPONENT_FORM, 2)
     frac = F.regexp_replace(F.regexp_extract(s, _EXPONENT_FORM, 3), "0+$", "")

@@ -10,13 +10,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional sign and decimal digits; leading zeros are allowed.
-_INT_TEXT = r"^[+-]?[0-9]+$"
+_INT_TEXT = r"^[+-]?[0-9]+\z"
 # Optional sign, digits with an optional point, optional exponent.
-_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # month/day/year hour:minute:second AM|PM, with one- or two-digit month, day and hour.
-_US_TIME_TEXT = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2}) ([AaPp][Mm])$"
+_US_TIME_TEXT = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2}) ([AaPp][Mm])\z"
 # The ISO local date-time form of the messages, whole seconds, no zone.
-_ISO_LOCAL_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_ISO_LOCAL_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 ISO_LOCAL_PATTERN = "yyyy-MM-dd'T'HH:mm:ss"
 
 
@@ -73,3 +73,19 @@ def parse_us_timestamp(c: Column) -> Column:
 def parse_iso_local(c: Column) -> Column:
     """``yyyy-MM-ddTHH:mm:ss`` text -> wall-clock timestamp; null for any other form or an impossible time."""
     return F.when(c.rlike(_ISO_LOCAL_TEXT), F.try_to_timestamp(c, F.lit(ISO_LOCAL_PATTERN)))
+
+
+def whole_json(text: Column) -> Column:
+    """JSON text in an array with a hash of itself, as a variant; null if it does not parse.
+
+    Spark's parser stops after the first complete value and ignores what
+    follows. If the text is more than one value, the hash is not the second
+    element; see ``json_value``.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+
+
+def json_value(parsed: Column, text: Column, kind: str) -> Column:
+    """The value that ``text`` holds, from ``whole_json(text)``; null if there is more than one."""
+    single = F.try_variant_get(parsed, "$[1]", "bigint") == F.xxhash64(text)
+    return F.when(single, F.try_variant_get(parsed, "$[0]", kind))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.formatting import json_double, json_object
+from ..functions.parsing import json_value, whole_json
 
 CELLS_PER_DEGREE = 100
 MAP_INDEX = "location"
@@ -47,7 +48,7 @@ def _json_number_at(v: Column, path: str) -> Column:
 
 def parse_point_document(source: Column) -> tuple[Column, Column]:
     """(lat, lon) from ``{"location":{"lat":…,"lon":…}}`` text; null unless each is a JSON number."""
-    v = F.when(source.rlike(r"\}\s*\z"), F.try_parse_json(source))
+    v = json_value(whole_json(source), source, "variant")
     return _json_number_at(v, "$.location.lat"), _json_number_at(v, "$.location.lon")
 
 

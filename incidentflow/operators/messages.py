@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.parsing import parse_iso_local
+from ..functions.parsing import json_value, parse_iso_local, whole_json
 from ..schema import FIELDS, MESSAGE_NAMES
 
 # Reasons a message is rejected, in the order they are tested.
@@ -97,15 +97,15 @@ def classify_messages(messages: DataFrame, carry: tuple[str, ...] = ()) -> DataF
         *keep,
         F.col("value").isNull().alias("_null"),
         F.is_valid_utf8(text).alias("_utf8"),
-        text.rlike(r"\}\s*\z").alias("_closed"),
-        F.try_variant_get(F.try_parse_json(text), "$", "map<string,variant>").alias("_map"),
-    )
+        text.alias("_text"),
+        whole_json(text).alias("_parsed"),
+    ).select(*keep, "_null", "_utf8", json_value(F.col("_parsed"), F.col("_text"), "map<string,variant>").alias("_map"))
     names = F.array(*[F.lit(n) for n in MESSAGE_NAMES])
     fields = parsed.select(
         *keep,
         "_null",
         "_utf8",
-        (F.col("_map").isNotNull() & F.col("_closed")).alias("_object"),
+        F.col("_map").isNotNull().alias("_object"),
         (F.size(F.array_except(F.map_keys("_map"), names)) > 0).alias("_unknown"),
         *[F.try_element_at(F.col("_map"), F.lit(n)).alias(_slot(n)) for n in MESSAGE_NAMES],
     )

@@ -94,3 +94,15 @@ def split_valid(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     accepted = classified.where(F.size("reasons") == 0).select(*extra, *typed_columns())
     rejected = classified.where(F.size("reasons") > 0)
     return accepted, rejected
+
+
+def latest_versions(incidents: DataFrame) -> DataFrame:
+    """One row per ``id``, taken whole: the one with the latest ``updated_on``.
+
+    Ties go to the row whose other columns, compared in order, hold the greater
+    value at the first difference (null is lowest). The maximum is taken before
+    the shuffle too, so many versions of one incident meet as a few rows.
+    """
+    order = ["updated_on", *[c for c in incidents.columns if c not in ("id", "updated_on")]]
+    latest = incidents.groupBy("id").agg(F.max(F.struct(*order)).alias("latest"))
+    return latest.select(*["id" if c == "id" else F.col("latest")[c].alias(c) for c in incidents.columns])

@@ -62,11 +62,11 @@ def load_validated(rows: DataFrame, workspace: str) -> tuple[DataFrame, DataFram
     spark = rows.sparkSession
     classified = records.with_reasons(rows).withColumn("accepted", F.size("reasons") == 0)
     classified.write.partitionBy("accepted").parquet(f"{workspace}/classified")
-    schema = classified.drop("accepted").schema
-    accepted = spark.read.schema(schema).parquet(f"{workspace}/classified/accepted=true")
+    stored = spark.read.schema(classified.schema).parquet(f"{workspace}/classified")
+    accepted = stored.where("accepted").drop("accepted")
     extra = [c for c in rows.columns if c not in {f.csv_name for f in FIELDS}]
     accepted.select(*extra, *records.typed_columns()).write.parquet(f"{workspace}/incidents")
-    rejects = spark.read.schema(schema).parquet(f"{workspace}/classified/accepted=false")
+    rejects = stored.where("NOT accepted").drop("accepted")
     typed_schema = rows.select(*extra, *records.typed_columns()).schema
     return spark.read.schema(typed_schema).parquet(f"{workspace}/incidents"), rejects
 
@@ -82,6 +82,11 @@ def csv_load_incidents(spark: SparkSession, folder: str) -> DataFrame:
     return typed.select(*[f.column for f in FIELDS])
 
 
+def csv_latest_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per incident: its accepted version with the latest ``updated_on``, so corrections replace originals."""
+    return records.latest_versions(accepted_csv_incidents(spark, folder).select(*[f.column for f in FIELDS]))
+
+
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     return csv_export.csv_scan(export_lines(spark, folder))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.formatting import iso_local_text
 from ..functions.zones import event_time, local_reading
-from ..operators import geo, messages, ordering, windows
+from ..operators import alerts, geo, messages, ordering, windows
 from ..operators.encode import anomaly_line, daily_line
 from ..schema import ANOMALY_COLUMNS
 from ..session import prepare
@@ -149,3 +149,11 @@ def anomaly_console_lines(spark: SparkSession, folder: str) -> DataFrame:
     return anomaly_line(windows.anomalies(incidents(spark, folder)))
 
 
+def incident_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Overlapping anomaly windows merged into bursts, one alert for each series of incidents."""
+    return alerts.incident_bursts(incidents(spark, folder))
+
+
+def unusual_district_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which a district has far more incidents than its last four weeks suggest."""
+    return alerts.unusual_district_days(incidents(spark, folder))

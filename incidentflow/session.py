@@ -1,12 +1,13 @@
 """Session settings the jobs rely on, and the shared folder they write to.
 
 Jobs write intermediate and result tables under the cluster's checkpoint folder
-(``spark.checkpoint.dir``), which every executor can reach. Only when a session
-has none (a local test run) is a private temporary folder set up.
+(``spark.checkpoint.dir``), which every executor can reach. Only a local session
+that has none gets a private temporary folder.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -26,9 +27,16 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set to a private temporary one only when unset."""
+    """The session's shared checkpoint folder; a local session without one gets a temporary folder.
+
+    On a cluster executors could not see each other's files there, so it is an
+    error if none is set.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.conf.get("spark.master", "")
+        if not re.match(r"local(\[|$)", master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="incidentflow-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

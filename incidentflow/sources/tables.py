@@ -17,18 +17,7 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` split over the cluster's cores when its files yield fewer splits than that.
-
-    Decoding and validation are CPU-bound; a table stored as one unsplittable
-    file would otherwise be parsed by a single task. Large inputs already come
-    in many splits and are left as they are, so no shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spread(spark.read.parquet(table_path(folder, name)))
+def read_table(spark: SparkSession, folder: str, name: str, partitions: int | None = None) -> DataFrame:
+    """A stored table, dealt anew into ``partitions`` if given (for a table stored as a few unsplittable files)."""
+    table = spark.read.parquet(table_path(folder, name))
+    return table.repartition(partitions) if partitions else table

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schema import MESSAGE_SCHEMA, TOPIC
-from .tables import spread
 
 ARRIVAL_ORDER = ("timestamp", "partition", "offset")
 
@@ -34,7 +33,7 @@ def read_topic(spark: SparkSession, source: str, topic: str = TOPIC, bootstrap_s
             .option("endingOffsets", "latest")
             .load()
         )
-    return spread(spark.read.schema(MESSAGE_SCHEMA).parquet(source).where(F.col("topic") == F.lit(topic)))
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(source).where(F.col("topic") == F.lit(topic))
 
 
 def stream_topic(
@@ -42,28 +41,26 @@ def stream_topic(
     source: str,
     topic: str = TOPIC,
     bootstrap_servers: str | None = None,
-    max_per_trigger: int = 1,
+    max_per_trigger: int | None = None,
 ) -> DataFrame:
     """The topic as a stream from the earliest offset.
 
-    On the file transport ``max_per_trigger`` files (segments) make one micro-batch;
-    on Kafka it caps the offsets per trigger in thousands.
+    ``max_per_trigger`` limits a micro-batch: to so many files on the file
+    transport, to so many offsets on Kafka. Without it a micro-batch takes all
+    that has arrived.
     """
     if bootstrap_servers:
-        return (
+        reader = (
             spark.readStream.format("kafka")
             .option("kafka.bootstrap.servers", bootstrap_servers)
             .option("subscribe", topic)
             .option("startingOffsets", "earliest")
-            .option("maxOffsetsPerTrigger", max_per_trigger * 1000)
-            .load()
         )
-    return (
-        spark.readStream.schema(MESSAGE_SCHEMA)
-        .option("maxFilesPerTrigger", max_per_trigger)
-        .parquet(source)
-        .where(F.col("topic") == F.lit(topic))
-    )
+        return (reader.option("maxOffsetsPerTrigger", max_per_trigger) if max_per_trigger else reader).load()
+    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    if max_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_per_trigger)
+    return reader.parquet(source).where(F.col("topic") == F.lit(topic))
 
 
 def raw_messages(messages: DataFrame) -> DataFrame:
@@ -110,8 +107,8 @@ def publish_messages(
 ) -> None:
     """Publish ``messages`` (key and value as text) to ``topic``.
 
-    With Kafka the producer is idempotent; on the file transport the write is
-    one committed job, so a retried task leaves no duplicate.
+    With Kafka delivery is at least once: a retried task sends its rows again. On
+    the file transport the write is one committed job, so a retry leaves no duplicate.
     """
     out = messages.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
     if bootstrap_servers:

@@ -58,17 +58,18 @@ def run_until_done(writer: DataStreamWriter) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def run_then_stop(writer: DataStreamWriter, batches: int, timeout_s: float = 600.0) -> int:
+def run_then_stop(writer: DataStreamWriter, batches: int) -> int:
     """Run until ``batches`` micro-batches have finished, then stop between two batches.
 
     The stop waits for a moment when no batch is running, so a batch's sink
     (for instance a ``foreachBatch`` upsert) is never cut off halfway and left
-    running beside the resumed query. Returns the last finished batch id.
+    running beside the resumed query, however long it takes. Batches start once a
+    second; a query whose batches take longer has no such moment until it has
+    caught up. A failed query raises its error. Returns the last finished batch id.
     """
     query = writer.trigger(processingTime="1 second").start()
-    deadline = time.monotonic() + timeout_s
     last = -1
-    while time.monotonic() < deadline:
+    while True:
         if query.exception() is not None:
             raise RuntimeError(str(query.exception()))
         progress = query.lastProgress

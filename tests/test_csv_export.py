@@ -46,11 +46,11 @@ def scanned(spark, files: dict[str, list[str]], chunk_lines: int) -> list[tuple]
 TRICKY = {
     "a.csv": [
         "﻿" + HEADER,
-        '1,ZZ1,07/08/2022 10:38:00 AM,"001XX W ""SAMPLE"" ST",0486,BATTERY,"SMALL, RETAIL",,false,TRUE,1832,018,42,8,08B,1,2,2022,11/12/2022 03:46:21 PM,41.9,-87.6,"(41.9, -87.6)"',
+        '1,ZZ1,03/14/2023 09:26:00 AM,"001XX W ""SAMPLE"" ST",0486,BATTERY,"SMALL, RETAIL",,false,TRUE,1832,018,42,8,08B,1,2,2022,10/02/2023 04:51:37 PM,41.9,-87.6,"(41.9, -87.6)"',
         "",
         '2,ZZ2,07/08/2022 11:59:59 PM,BLK,0820,THEFT,"line one',
         "line two, still quoted",
-        '",,true,false,1832,18,,,06,,,2022,11/12/2022 03:46:21 PM,,,',
+        '",,true,false,1832,18,,,06,,,2022,10/02/2023 04:51:37 PM,,,',
         '3,ZZ3,date,BL"OCK,0820,"THEFT"X,"a""',
         '""b",STREET',
         "4,ZZ4",

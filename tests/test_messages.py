@@ -16,7 +16,7 @@ GOOD = {
     "ID": 2, "Case_Number": "ZZ000002", "Date": "2022-07-08T23:59:59", "Block": "002XX W SAMPLE ST", "IUCR": "0820",
     "Primary_Type": "THEFT", "Description": 'SMALL, "RETAIL"', "Location_Description": "", "Arrest": True,
     "Domestic": False, "Beat": 1832, "District": 18, "Ward": None, "Community_Area": None, "FBI_Code": "06",
-    "X_Coordinate": None, "Y_Coordinate": None, "Year": 2022, "Updated_On": "2022-11-12T15:46:21",
+    "X_Coordinate": None, "Y_Coordinate": None, "Year": 2022, "Updated_On": "2023-10-02T16:51:37",
     "Latitude": None, "Longitude": None, "Location": "",
 }
 
@@ -119,9 +119,9 @@ def test_encode_then_decode_is_exact(spark, medium):
 
 
 def test_encoded_text_shape(spark):
-    df = spark.createDataFrame([(None, variant(Description="Ünïcode ✓\nline", Latitude=41.894376732), "crime", 0, 0, None, 0)], MESSAGE_SCHEMA)
+    df = spark.createDataFrame([(None, variant(Description="Ünïcode ✓\nline", Latitude=41.752618394), "crime", 0, 0, None, 0)], MESSAGE_SCHEMA)
     typed = messages.decode_messages(df)
     text = typed.select(message_value().alias("v")).first()["v"]
     assert list(json.loads(text).keys()) == [f.message_name for f in FIELDS]
     assert json.dumps(json.loads(text), separators=(",", ":"), ensure_ascii=False) == text
-    assert '"Ünïcode ✓\\nline"' in text and '"Latitude":41.894376732' in text and '"Ward":null' in text
+    assert '"Ünïcode ✓\\nline"' in text and '"Latitude":41.752618394' in text and '"Ward":null' in text

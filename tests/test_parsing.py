@@ -75,9 +75,9 @@ def test_iso_local_readings(spark):
 
 
 def test_plain_doubles_round_trip(spark):
-    values = [41.894376732, -87.631194856, 0.0001, -0.00012345, 1.0e7, 12345678.9, 41.0, 0.5, 1e22, None]
+    values = [41.752618394, -87.604427153, 0.0001, -0.00012345, 1.0e7, 12345678.9, 41.0, 0.5, 1e22, None]
     got = one_column(spark, values, plain_double, "double")
-    assert got[:9] == ["41.894376732", "-87.631194856", "0.0001", "-0.00012345", "10000000.0", "12345678.9", "41.0", "0.5", "10000000000000000000000.0"]
+    assert got[:9] == ["41.752618394", "-87.604427153", "0.0001", "-0.00012345", "10000000.0", "12345678.9", "41.0", "0.5", "10000000000000000000000.0"]
     assert got[9] is None
     for text, value in zip(got[:9], values[:9]):
         assert "E" not in text and float(text) == value

@@ -1,18 +1,25 @@
-"""Reading inputs: small inputs are spread over the cores, large ones are left alone."""
+"""Reading inputs: tables, topics and the folder that jobs write to."""
 
 from __future__ import annotations
 
-from incidentflow.sources.tables import spread
+import pytest
 
+from incidentflow import session
+from incidentflow.sources.tables import read_table
 
-def test_spread_leaves_inputs_with_enough_splits(spark):
-    cores = spark.sparkContext.defaultParallelism
-    many = spark.range(0, 1000, numPartitions=cores * 2)
-    assert spread(many) is many
 
+def test_tables_are_dealt_anew_only_when_asked(spark, small):
+    assert read_table(spark, small, "location_docs", partitions=5).rdd.getNumPartitions() == 5
+    assert read_table(spark, small, "location_docs").rdd.getNumPartitions() == 1
 
-def test_spread_splits_a_single_partition_input(spark):
-    one = spark.range(0, 1000, numPartitions=1)
-    spread_out = spread(one)
-    assert spread_out.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert sorted(r.id for r in spread_out.collect()) == list(range(1000))
+
+def test_a_cluster_needs_a_shared_folder():
+    class Cluster:
+        class conf:
+            get = staticmethod(lambda key, default=None: "spark://host:7077" if key == "spark.master" else default)
+
+        class sparkContext:
+            getCheckpointDir = staticmethod(lambda: None)
+
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        session.checkpoint_root(Cluster)

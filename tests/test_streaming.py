@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import time
 import uuid
 
 import pytest
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from incidentflow.operators import messages, ordering
 from incidentflow.schema import MESSAGE_SCHEMA
 from incidentflow.session import checkpoint_root
+from incidentflow.plans import topic_jobs
 from incidentflow.sources.topic import stream_topic
 from incidentflow.streaming import jobs, queries
 
@@ -39,7 +41,7 @@ def one_event_per_batch(spark, events: list[dt.datetime]) -> str:
 
 
 def run(spark, folder: str, build) -> list:
-    accepted = messages.accepted_incidents(messages.classify_messages(stream_topic(spark, f"{folder}/topic")))
+    accepted = messages.accepted_incidents(messages.classify_messages(stream_topic(spark, f"{folder}/topic", max_per_trigger=1)))
     out = build(accepted)
     jobs.run_until_done(
         out.writeStream.format("parquet").option("path", f"{folder}/out").option("checkpointLocation", f"{folder}/ck")
@@ -172,3 +174,37 @@ def test_district_less_messages_advance_the_watermark(spark):
         spark.createDataFrame([row], MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/topic")
     rows = run(spark, folder, queries.daily_counts_stream)
     assert [(r["district"], r["window_start"].day, r["total_crimes"]) for r in rows] == [(18, 8, 1)]
+
+
+def test_a_stop_waits_for_the_running_batch(spark):
+    begun, ended = [], []
+
+    def take_time(batch, number):
+        begun.append(number)
+        time.sleep(0.5)
+        ended.append(number)
+
+    folder = one_event_per_batch(spark, [day(8, hour) for hour in range(8)])
+    source = stream_topic(spark, f"{folder}/topic", max_per_trigger=1)
+    last = jobs.run_then_stop(source.writeStream.option("checkpointLocation", f"{folder}/slow").foreachBatch(take_time), 2)
+    assert begun == ended and last == ended[-1] and 2 <= len(ended) < 8
+
+
+def test_three_outputs_match_the_single_jobs(spark, small):
+    rows = {row.output: row.rows for row in jobs.streaming_three_outputs_job(spark, small).collect()}
+    assert rows["crime_per_district_day"] == jobs.stream_daily_counts_job(spark, small, echo=False).count()
+    assert rows["crimes_anomaly"] == jobs.stream_anomaly_job(spark, small, echo=False).count() > 0
+    assert rows["location"] == topic_jobs.geo_documents(spark, small).count()
+    assert rows["quarantine"] == topic_jobs.message_rejects(spark, small).count()
+
+
+def test_the_scan_gives_every_message(spark, small):
+    stored = spark.read.parquet(f"{small}/crime_messages.parquet").collect()
+    found = {(row.partition, row.offset): row.value for row in topic_jobs.topic_scan(spark, small).collect()}
+    expected = {}
+    for row in stored:
+        try:
+            expected[row.partition, row.offset] = None if row.value is None else bytes(row.value).decode()
+        except UnicodeDecodeError:
+            expected[row.partition, row.offset] = None
+    assert found == expected

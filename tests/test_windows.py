@@ -21,7 +21,7 @@ def test_daily_counts_from_the_four_sample_rows(spark):
     df = incidents(
         spark,
         [
-            (D(2022, 7, 8, 10, 38), "BATTERY", 18, True),
+            (D(2022, 7, 8, 9, 20), "BATTERY", 18, True),
             (D(2022, 7, 8, 23, 59, 59), "THEFT", 18, False),
             (D(2022, 7, 9, 0, 0), "THEFT", 18, False),
             (D(2022, 7, 9, 12, 0), "THEFT", None, True),
@@ -87,17 +87,17 @@ def test_daily_laws(spark, medium):
 
 def test_zone_conversions(spark):
     df = spark.createDataFrame(
-        [(D(2022, 3, 13, 2, 30),), (D(2022, 11, 6, 1, 30),), (D(2022, 7, 8, 10, 38),)], "t timestamp"
+        [(D(2022, 3, 13, 2, 30),), (D(2022, 11, 6, 1, 30),), (D(2022, 7, 8, 9, 20),)], "t timestamp"
     )
     got = [r[0] for r in df.select(event_time(F.col("t"), "America/Chicago")).collect()]
-    assert got == [D(2022, 3, 13, 8, 30), D(2022, 11, 6, 6, 30), D(2022, 7, 8, 15, 38)]
+    assert got == [D(2022, 3, 13, 8, 30), D(2022, 11, 6, 6, 30), D(2022, 7, 8, 14, 20)]
     ny = [r[0] for r in spark.createDataFrame([(D(2023, 3, 12, 2, 30),), (D(2023, 11, 5, 1, 30),)], "t timestamp")
           .select(event_time(F.col("t"), "America/New_York")).collect()]
     assert ny == [D(2023, 3, 12, 7, 30), D(2023, 11, 5, 5, 30)]
 
 
 def test_local_day_bounds(spark):
-    df = incidents(spark, [(D(2022, 7, 8, 10, 38), "THEFT", 18, False)])
+    df = incidents(spark, [(D(2022, 7, 8, 9, 20), "THEFT", 18, False)])
     daily = windows.with_local_bounds(windows.daily_district_counts(df, "America/Chicago"), "America/Chicago")
     row = daily.first()
     assert (row["window_start"], row["window_end"]) == (D(2022, 7, 7, 19, 0), D(2022, 7, 8, 19, 0))
