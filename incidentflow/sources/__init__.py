@@ -1 +1 @@
-"""Inputs: stored tables, the message topic (batch, stream, publish, replay) and CSV export files."""
+"""Inputs: stored tables, the message topic (batch, stream, publish) and CSV export files."""

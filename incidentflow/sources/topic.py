@@ -4,12 +4,6 @@ A topic is reached either through Kafka (``bootstrap_servers`` given; needs the
 Spark Kafka connector on the classpath) or through its file transport: a folder
 of Parquet files with the Kafka source's columns (key, value, topic, partition,
 offset, timestamp, timestampType).
-
-``replay_in_arrival_order`` lays a topic table out as a file stream: the
-messages are range-partitioned on their arrival order (publish time, then
-partition and offset) into segments of similar size and written one segment
-after another, so a file-stream reader taking one file per trigger sees them
-in arrival order, as a consumer of the live topic would.
 """
 
 from __future__ import annotations
@@ -19,8 +13,6 @@ from pyspark.sql import functions as F
 
 from ..schema import MESSAGE_SCHEMA, TOPIC
 
-ARRIVAL_ORDER = ("timestamp", "partition", "offset")
-
 
 def read_topic(spark: SparkSession, source: str, topic: str = TOPIC, bootstrap_servers: str | None = None) -> DataFrame:
     """Every message of ``topic`` from the earliest offset, as a batch frame."""
@@ -71,34 +63,6 @@ def raw_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def replay_in_arrival_order(messages: DataFrame, folder: str, segments: int) -> tuple[str, int]:
-    """Write ``messages`` as ``segments`` arrival-ordered segments under ``folder``.
-
-    Returns the stream folder and the number of files per segment; a stream
-    reading that many files per trigger takes exactly one segment per
-    micro-batch. Segments are written one after another, so their files'
-    modification times follow arrival order; each segment is split into the
-    same number of files so that a micro-batch is decoded by several tasks.
-    """
-    spark = messages.sparkSession
-    staged = f"{folder}/_by_segment"
-    order = [F.col(c) for c in ARRIVAL_ORDER]
-    (
-        messages.select(*[f.name for f in MESSAGE_SCHEMA.fields])
-        .repartitionByRange(segments, *order)
-        .withColumn("segment", F.spark_partition_id())
-        .write.partitionBy("segment")
-        .parquet(staged)
-    )
-    stream_folder = f"{folder}/topic"
-    sizes = {r["segment"]: r["count"] for r in spark.read.parquet(staged).groupBy("segment").count().collect()}
-    files = max(1, min([spark.sparkContext.defaultParallelism, *sizes.values()]))
-    for seg in sorted(sizes):
-        part = spark.read.schema(MESSAGE_SCHEMA).parquet(f"{staged}/segment={seg}")
-        part.repartition(files).write.mode("append").parquet(stream_folder)
-    return stream_folder, files
-
-
 def publish_messages(
     messages: DataFrame,
     target: str,

@@ -1,16 +1,20 @@
-"""Streaming jobs: the topic read as a stream, feeding stored tables, an index and archives.
-
-Each job reads the topic from its earliest offset and keeps its progress in a
-checkpoint folder, so it can stop and resume without counting a message twice
-or skipping one. Sinks are idempotent: file sinks commit through Spark's sink
-log, ``foreachBatch`` sinks either upsert by key (replace, never add) or
-overwrite the folder of their batch id. Aggregation always happens in the
-stateful streaming operators, never inside ``foreachBatch``, where a window
-spanning batches would be overwritten by a partial count.
-
-Offline, the topic table is first replayed into arrival-ordered file segments
-(``replay_in_arrival_order``) and the stream takes one segment per micro-batch;
-with Kafka the same jobs run on ``stream_topic(..., bootstrap_servers=...)``.
+"""Streaming jobs: messages of a topic in, stored tables, an index and archives out.
+
+The jobs (``daily_counts_job``, ``anomaly_job``, ``map_index_job``, ``archive_job``) take any
+stream of messages with the Kafka source's columns and return their queries, not yet started, so
+a deployment chooses the trigger:
+
+    topic = stream_topic(spark, source="", bootstrap_servers="broker:9092")
+    for query in daily_counts_job(topic, table, "/data/progress"):
+        query.trigger(processingTime="10 seconds").start()
+
+Each query keeps its progress in a checkpoint folder, so it can stop and resume without
+counting a message twice or skipping one. Sinks are idempotent: file sinks commit through Spark's
+sink log, ``foreachBatch`` sinks either upsert by key (replace, never add) or overwrite the folder
+of their batch id. Aggregation always happens in the stateful streaming operators, never inside
+``foreachBatch``, where a window spanning batches would be overwritten by a partial count.
+
+The functions of a session and a folder run these jobs on a stored topic table until all of it is read.
 """
 
 from __future__ import annotations
@@ -21,41 +25,37 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-from ..operators import geo, messages
+from ..functions.zones import UTC
+from ..operators import geo, messages, windows
 from ..operators.encode import anomaly_line, daily_line
-from ..schema import ANOMALY_COLUMNS, ANOMALY_KEY, DAILY_COLUMNS, DAILY_KEY, INCIDENT_COLUMNS
+from ..plans.store_jobs import stored_anomalies, stored_daily
+from ..schema import ANOMALY_COLUMNS, ANOMALY_KEY, DAILY_COLUMNS, DAILY_KEY, INCIDENT_COLUMNS, INCIDENT_SCHEMA
 from ..session import new_workspace, prepare
 from ..sinks.document_index import DocumentIndex
+from ..sinks.jdbc import JdbcKeyedTable
 from ..sinks.keyed_table import KeyedTable
-from ..sources.tables import ANOMALY_TABLE, DAILY_TABLE, MESSAGES, read_table, table_path
-from ..sources.topic import read_topic, replay_in_arrival_order, stream_topic
+from ..sources.tables import ANOMALY_TABLE, DAILY_TABLE, MESSAGES, table_path
+from ..sources.topic import stream_topic
 from . import queries
 
-SEGMENTS = 8  # micro-batches the offline replay of the topic is cut into
-DELAY_HOURS = 6  # watermark delay of the job for topics with several partitions
+DELAY_HOURS = 6  # watermark delay of the jobs for topics with several partitions
 QUARANTINE_SCHEMA = "partition int, offset bigint, reason string"
 
 
-def replayed_topic(spark: SparkSession, folder: str, workspace: str, segments: int = SEGMENTS) -> tuple[str, int]:
-    """Replay the topic table into arrival-ordered segments; returns the stream folder and files per segment."""
-    prepare(spark)
-    return replay_in_arrival_order(read_topic(spark, table_path(folder, MESSAGES)), f"{workspace}/replay", segments)
+def stored_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """The messages of a stored topic table as a stream."""
+    # A pattern, because a file stream takes a table that is a single file only through one.
+    return stream_topic(prepare(spark), f"{table_path(folder, MESSAGES)}*")
 
 
-def classified_stream(spark: SparkSession, source: tuple[str, int]) -> DataFrame:
-    """The replayed topic as a stream, one segment per micro-batch, classified."""
-    stream_folder, files_per_segment = source
-    return messages.classify_messages(stream_topic(spark, stream_folder, max_per_trigger=files_per_segment))
-
-
-def run_until_done(writer: DataStreamWriter) -> None:
-    """Process everything available now, in as many micro-batches as the source allows, then stop."""
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
+def run_until_done(*writers: DataStreamWriter) -> None:
+    """Run queries side by side until each has processed all that is available; a failed one raises its error."""
+    running = [writer.trigger(availableNow=True).start() for writer in writers]
+    for query in running:
+        query.awaitTermination()
 
 
 def run_then_stop(writer: DataStreamWriter, batches: int) -> int:
@@ -108,156 +108,185 @@ def _batch_sink(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint:
     return df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(fn)
 
 
-# -- results emitted by a stream ----------------------------------------------
+# -- jobs on any stream of messages --------------------------------------------
 
 
-def _windows_to_files(spark: SparkSession, folder: str, build: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
-    work = new_workspace(spark, name)
-    source = replayed_topic(spark, folder, work)
-    accepted = messages.accepted_incidents(classified_stream(spark, source))
-    out = build(accepted)
-    run_until_done(_file_sink(out, f"{work}/out", f"{work}/checkpoints/out"))
-    return spark.read.schema(out.schema).parquet(f"{work}/out")
+def _quarantine(classified: DataFrame, work: str) -> DataStreamWriter:
+    return _file_sink(quarantine_query(classified), f"{work}/quarantine", f"{work}/checkpoints/quarantine")
 
 
-def stream_daily(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily per-district counts from the topic as a stream, emitted once per closed day."""
-    return _windows_to_files(spark, folder, queries.daily_counts_stream, "stream-daily").select(*DAILY_COLUMNS)
+def stored_rows(closed: DataFrame, key: list[str] | tuple[str, ...], zone: str = UTC) -> DataFrame:
+    """Closed windows as a result table holds them: bounds are readings of the clock in ``zone``.
 
+    Where two windows share a start because the clock went back, the later one stays.
+    """
+    if zone == UTC:
+        return closed
+    local = windows.with_local_bounds(closed.withColumn("utc_start", F.col("window_start")), zone)
+    return windows.latest_per_local_start(local, list(key)).select(*closed.columns)
+
+
+def _upserts(
+    closed: DataFrame,
+    table: KeyedTable | JdbcKeyedTable,
+    key: list[str] | tuple[str, ...],
+    checkpoint: str,
+    zone: str,
+    lines: Callable[[DataFrame], DataFrame] | None,
+) -> DataStreamWriter:
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        rows = stored_rows(batch, key, zone).persist()
+        if not rows.isEmpty():
+            table.upsert(rows)
+            if lines is not None:
+                echo_lines(lines(rows))
+        rows.unpersist()
 
-def stream_daily_delayed(spark: SparkSession, folder: str, delay_hours: int = DELAY_HOURS) -> DataFrame:
-    """As ``stream_daily`` with a watermark that tolerates ``delay_hours`` of disorder."""
+    return _batch_sink(closed, upsert, checkpoint)
 
-    def build(accepted: DataFrame) -> DataFrame:
-        return queries.daily_counts_stream(accepted, delay_seconds=delay_hours * 3600)
 
-    return _windows_to_files(spark, folder, build, "stream-daily-delayed").select(*DAILY_COLUMNS)
+def daily_counts_job(
+    topic: DataFrame, table: KeyedTable | JdbcKeyedTable, work: str, zone: str = UTC, delay_seconds: int = 0, echo: bool = True
+) -> list[DataStreamWriter]:
+    """Upsert the counts of each closed day into ``table``; rejected messages go to ``work``/quarantine.
 
+    Times are readings of the clock in ``zone``, in messages and in the table. ``work`` also holds the
+    progress: the same folder resumes the job. With ``echo`` each row is printed as a console line.
+    """
+    classified = messages.classify_messages(topic)
+    closed = queries.daily_counts_stream(messages.accepted_incidents(classified), zone, delay_seconds)
+    return [
+        _quarantine(classified, work),
+        _upserts(closed, table, DAILY_KEY, f"{work}/checkpoints/daily", zone, daily_line if echo else None),
+    ]
 
-def stream_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    """Closed 5-hour windows with more than 14 incidents of one type in one district, from the stream."""
-    return _windows_to_files(spark, folder, queries.anomalies_stream, "stream-anomalies").select(*ANOMALY_COLUMNS)
 
+def anomaly_job(
+    topic: DataFrame, table: KeyedTable | JdbcKeyedTable, work: str, zone: str = UTC, delay_seconds: int = 0, echo: bool = True
+) -> list[DataStreamWriter]:
+    """Upsert closed 5-hour windows with more than 14 incidents into ``table``; else as ``daily_counts_job``."""
+    classified = messages.classify_messages(topic)
+    closed = queries.anomalies_stream(messages.accepted_incidents(classified), zone, delay_seconds)
+    return [
+        _quarantine(classified, work),
+        _upserts(closed, table, ANOMALY_KEY, f"{work}/checkpoints/anomalies", zone, anomaly_line if echo else None),
+    ]
 
-def stream_anomalies_delayed(spark: SparkSession, folder: str, delay_hours: int = DELAY_HOURS) -> DataFrame:
-    """As ``stream_anomalies`` with a watermark that tolerates ``delay_hours`` of disorder."""
 
-    def build(accepted: DataFrame) -> DataFrame:
-        return queries.anomalies_stream(accepted, delay_seconds=delay_hours * 3600)
+def map_index_job(topic: DataFrame, index: DocumentIndex, work: str) -> list[DataStreamWriter]:
+    """Write one map document per incident into ``index``, with an id from the message identity."""
+    accepted = messages.accepted_incidents(messages.classify_messages(topic))
+    return [_batch_sink(queries.location_documents_stream(accepted), index.write_batch, f"{work}/checkpoints/index")]
 
-    return _windows_to_files(spark, folder, build, "stream-anomalies-delayed").select(*ANOMALY_COLUMNS)
 
+def archive_job(topic: DataFrame, work: str) -> list[DataStreamWriter]:
+    """Append typed incidents to ``work``/incidents, stored by event day, and rejects to ``work``/quarantine."""
+    classified = messages.classify_messages(topic)
+    archive = messages.accepted_incidents(classified).withColumn("event_day", F.to_date("occurred_at"))
+    return [
+        _quarantine(classified, work),
+        _file_sink(archive, f"{work}/incidents", f"{work}/checkpoints/incidents", partition_by=["event_day"]),
+    ]
 
-def stream_map_cells(spark: SparkSession, folder: str) -> DataFrame:
-    """Running incident counts per map cell, kept in a keyed table updated as messages arrive."""
-    work = new_workspace(spark, "stream-map-cells")
-    source = replayed_topic(spark, folder, work)
-    accepted = messages.accepted_incidents(classified_stream(spark, source))
-    cells = KeyedTable(spark, f"{work}/map_cells", ["lat_cell", "lon_cell"], ["lat_cell", "lon_cell", "total_crimes"])
-    cells.create(spark.createDataFrame([], "lat_cell bigint, lon_cell bigint, total_crimes bigint"))
-    run_until_done(
-        _batch_sink(queries.map_cells_stream(accepted), lambda b, _: cells.upsert(b), f"{work}/checkpoints/cells", "update")
-    )
-    return cells.read()
 
+def read_archive(spark: SparkSession, work: str) -> DataFrame:
+    """The incidents that ``archive_job`` has stored."""
+    schema = T.StructType().add("partition", T.IntegerType()).add("offset", T.LongType())
+    return spark.read.schema(T.StructType([*schema, *INCIDENT_SCHEMA])).parquet(f"{work}/incidents").select("partition", "offset", *INCIDENT_COLUMNS)
 
-# -- whole jobs ----------------------------------------------------------------
 
+# -- the same on a stored topic table ------------------------------------------
 
-def _daily_writer(accepted: DataFrame, table: KeyedTable, checkpoint: str, echo: bool) -> DataStreamWriter:
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        table.upsert(batch)
-        if echo:
-            echo_lines(daily_line(batch))
-        batch.unpersist()
 
-    return _batch_sink(queries.daily_counts_stream(accepted), upsert, checkpoint)
+def _emitted(spark: SparkSession, folder: str, build: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
+    work = new_workspace(spark, name)
+    out = build(messages.accepted_incidents(messages.classify_messages(stored_topic(spark, folder))))
+    run_until_done(_file_sink(out, f"{work}/out", f"{work}/checkpoints/out"))
+    return spark.read.schema(out.schema).parquet(f"{work}/out")
 
 
-def _anomaly_writer(accepted: DataFrame, table: KeyedTable, checkpoint: str, echo: bool) -> DataStreamWriter:
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        table.upsert(batch)
-        if echo:
-            echo_lines(anomaly_line(batch))
-        batch.unpersist()
+def stream_daily(spark: SparkSession, folder: str, delay_hours: int = 0) -> DataFrame:
+    """Daily per-district counts from the topic as a stream, emitted once per closed day.
+
+    The watermark tolerates ``delay_hours`` of disorder.
+    """
+    build = lambda accepted: queries.daily_counts_stream(accepted, delay_seconds=delay_hours * 3600)
+    return _emitted(spark, folder, build, "stream-daily").select(*DAILY_COLUMNS)
 
-    return _batch_sink(queries.anomalies_stream(accepted), upsert, checkpoint)
 
+def stream_daily_delayed(spark: SparkSession, folder: str) -> DataFrame:
+    """As ``stream_daily`` with a watermark that tolerates six hours of disorder."""
+    return stream_daily(spark, folder, DELAY_HOURS)
 
-def _map_index_writer(accepted: DataFrame, index: DocumentIndex, checkpoint: str) -> DataStreamWriter:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        index.write_batch(batch, batch_id)
 
-    return _batch_sink(queries.location_documents_stream(accepted), write, checkpoint)
+def stream_anomalies(spark: SparkSession, folder: str, delay_hours: int = 0) -> DataFrame:
+    """Closed 5-hour windows with more than 14 incidents of one type in one district, from the stream.
+
+    The watermark tolerates ``delay_hours`` of disorder.
+    """
+    build = lambda accepted: queries.anomalies_stream(accepted, delay_seconds=delay_hours * 3600)
+    return _emitted(spark, folder, build, "stream-anomalies").select(*ANOMALY_COLUMNS)
 
 
-def _stored_daily(spark: SparkSession, folder: str, work: str) -> KeyedTable:
-    return KeyedTable(spark, f"{work}/{DAILY_TABLE}", DAILY_KEY, DAILY_COLUMNS).create(read_table(spark, folder, DAILY_TABLE))
+def stream_anomalies_delayed(spark: SparkSession, folder: str) -> DataFrame:
+    """As ``stream_anomalies`` with a watermark that tolerates six hours of disorder."""
+    return stream_anomalies(spark, folder, DELAY_HOURS)
 
 
-def _stored_anomalies(spark: SparkSession, folder: str, work: str) -> KeyedTable:
-    return KeyedTable(spark, f"{work}/{ANOMALY_TABLE}", ANOMALY_KEY, ANOMALY_COLUMNS).create(
-        read_table(spark, folder, ANOMALY_TABLE)
+def stream_map_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Running incident counts per map cell, kept in a keyed table updated as messages arrive."""
+    work = new_workspace(spark, "stream-map-cells")
+    accepted = messages.accepted_incidents(messages.classify_messages(stored_topic(spark, folder)))
+    cells = KeyedTable(spark, f"{work}/map_cells", ["lat_cell", "lon_cell"], ["lat_cell", "lon_cell", "total_crimes"])
+    cells.create(spark.createDataFrame([], "lat_cell bigint, lon_cell bigint, total_crimes bigint"))
+    run_until_done(
+        _batch_sink(queries.map_cells_stream(accepted), lambda b, _: cells.upsert(b), f"{work}/checkpoints/cells", "update")
     )
+    return cells.read()
 
 
 def stream_daily_counts_job(spark: SparkSession, folder: str, echo: bool = True) -> DataFrame:
-    """Topic -> decode (rejects quarantined) -> daily counts -> upsert of closed days into the stored table."""
+    """Bring the stored daily table up to date from the topic; returns its content."""
     work = new_workspace(spark, "stream-daily-counts-job")
-    source = replayed_topic(spark, folder, work)
-    table = _stored_daily(spark, folder, work)
-    classified = classified_stream(spark, source)
-    run_until_done(_file_sink(quarantine_query(classified), f"{work}/quarantine", f"{work}/checkpoints/quarantine"))
-    run_until_done(_daily_writer(messages.accepted_incidents(classified), table, f"{work}/checkpoints/daily", echo))
+    table = stored_daily(spark, folder, work)
+    run_until_done(*daily_counts_job(stored_topic(spark, folder), table, work, echo=echo))
     return table.read()
 
 
 def stream_anomaly_job(spark: SparkSession, folder: str, echo: bool = True) -> DataFrame:
-    """Topic -> decode (rejects quarantined) -> sliding counts above 14 -> upsert into the stored anomaly table."""
+    """Bring the stored anomaly table up to date from the topic; returns its content."""
     work = new_workspace(spark, "stream-anomaly-job")
-    source = replayed_topic(spark, folder, work)
-    table = _stored_anomalies(spark, folder, work)
-    classified = classified_stream(spark, source)
-    run_until_done(_file_sink(quarantine_query(classified), f"{work}/quarantine", f"{work}/checkpoints/quarantine"))
-    run_until_done(_anomaly_writer(messages.accepted_incidents(classified), table, f"{work}/checkpoints/anomalies", echo))
+    table = stored_anomalies(spark, folder, work)
+    run_until_done(*anomaly_job(stored_topic(spark, folder), table, work, echo=echo))
     return table.read()
 
 
 def stream_map_index_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Topic -> decode -> one map document per incident into the index, ids from message identity."""
+    """Index one map document per incident of the topic; returns the documents."""
     work = new_workspace(spark, "stream-map-index-job")
-    source = replayed_topic(spark, folder, work)
     index = DocumentIndex(spark, f"{work}/{geo.MAP_INDEX}", geo.MAP_INDEX)
-    accepted = messages.accepted_incidents(classified_stream(spark, source))
-    run_until_done(_map_index_writer(accepted, index, f"{work}/checkpoints/index"))
+    run_until_done(*map_index_job(stored_topic(spark, folder), index, work))
     return index.read().select("partition", "offset", "document")
 
 
+def topic_archive_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the topic's messages in a typed incident table stored by event day; returns that table."""
+    work = new_workspace(spark, "topic-archive")
+    run_until_done(*archive_job(stored_topic(spark, folder), work))
+    return read_archive(spark, work)
+
+
 def streaming_three_outputs_job(spark: SparkSession, folder: str, echo: bool = False) -> DataFrame:
-    """One topic feeding the daily upsert, the anomaly upsert and the map index, each with its own checkpoint.
+    """One topic feeding the daily upsert, the anomaly upsert and the map index, each with its own progress.
 
     Returns, per output, its name and how many rows it holds at the end.
     """
     work = new_workspace(spark, "streaming-three-outputs")
-    source = replayed_topic(spark, folder, work)
-    daily = _stored_daily(spark, folder, work)
-    found = _stored_anomalies(spark, folder, work)
+    topic = stored_topic(spark, folder)
+    daily, found = stored_daily(spark, folder, work), stored_anomalies(spark, folder, work)
     index = DocumentIndex(spark, f"{work}/{geo.MAP_INDEX}", geo.MAP_INDEX)
-    classified = classified_stream(spark, source)
-    accepted = messages.accepted_incidents(classified)
-    started = [
-        _file_sink(quarantine_query(classified), f"{work}/quarantine", f"{work}/checkpoints/quarantine"),
-        _daily_writer(accepted, daily, f"{work}/checkpoints/daily", echo),
-        _anomaly_writer(accepted, found, f"{work}/checkpoints/anomalies", echo),
-        _map_index_writer(accepted, index, f"{work}/checkpoints/index"),
-    ]
-    running = [w.trigger(availableNow=True).start() for w in started]
-    for q in running:
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise RuntimeError(str(q.exception()))
+    _, anomalies = anomaly_job(topic, found, work, echo=echo)  # the daily job's quarantine serves both
+    run_until_done(*daily_counts_job(topic, daily, work, echo=echo), anomalies, *map_index_job(topic, index, work))
 
     def summary(name: str, df: DataFrame) -> DataFrame:
         return df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("output"), "rows")
@@ -268,46 +297,3 @@ def streaming_three_outputs_job(spark: SparkSession, folder: str, echo: bool = F
         .unionByName(summary(geo.MAP_INDEX, index.read()))
         .unionByName(summary("quarantine", spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{work}/quarantine")))
     )
-
-
-def stream_restart_recovery(spark: SparkSession, folder: str, stop_after: int = SEGMENTS // 2) -> DataFrame:
-    """The daily job stopped after ``stop_after`` micro-batches and resumed from its checkpoint to the end."""
-    work = new_workspace(spark, "stream-restart-recovery")
-    source = replayed_topic(spark, folder, work)
-    table = _stored_daily(spark, folder, work)
-    checkpoint = f"{work}/checkpoints/daily"
-
-    def writer() -> DataStreamWriter:
-        accepted = messages.accepted_incidents(classified_stream(spark, source))
-        return _daily_writer(accepted, table, checkpoint, echo=False)
-
-    run_then_stop(writer(), stop_after)
-    run_until_done(writer())
-    return table.read()
-
-
-def topic_archive_stream(spark: SparkSession, folder: str, stop_after: int = SEGMENTS // 2) -> DataFrame:
-    """Land decoded messages in a typed incident table stored by event day; rejects to a quarantine table.
-
-    The archive runs in two legs (stopped mid-stream, then resumed from its
-    checkpoint), as a long-running deployment would across restarts.
-    """
-    work = new_workspace(spark, "topic-archive")
-    source = replayed_topic(spark, folder, work)
-
-    def archive_writer() -> tuple[DataStreamWriter, DataFrame]:
-        archive = messages.accepted_incidents(classified_stream(spark, source)).withColumn(
-            "event_day", F.to_date("occurred_at")
-        )
-        writer = _file_sink(archive, f"{work}/incidents", f"{work}/checkpoints/incidents", partition_by=["event_day"])
-        return writer, archive
-
-    quarantine = _file_sink(
-        quarantine_query(classified_stream(spark, source)), f"{work}/quarantine", f"{work}/checkpoints/quarantine"
-    )
-    first_leg, archive = archive_writer()
-    run_then_stop(first_leg, stop_after)
-    run_until_done(quarantine)
-    resumed, _ = archive_writer()
-    run_until_done(resumed)
-    return spark.read.schema(archive.schema).parquet(f"{work}/incidents").select("partition", "offset", *INCIDENT_COLUMNS)

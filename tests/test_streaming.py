@@ -11,9 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from incidentflow.operators import messages, ordering
-from incidentflow.schema import MESSAGE_SCHEMA
+from incidentflow.schema import ANOMALY_KEY, DAILY_COLUMNS, DAILY_KEY, DAILY_SCHEMA, MESSAGE_SCHEMA
 from incidentflow.session import checkpoint_root
 from incidentflow.plans import topic_jobs
+from incidentflow.sinks.keyed_table import KeyedTable
 from incidentflow.sources.topic import stream_topic
 from incidentflow.streaming import jobs, queries
 
@@ -122,10 +123,41 @@ def test_stream_daily_delayed_within_bounds(spark, small):
     check_daily_bounds(jobs.stream_daily_delayed(spark, small).collect(), bounds, horizon, 6 * 3600)
 
 
-def test_restart_gives_the_uninterrupted_table(spark, small):
-    uninterrupted = sorted(tuple(r) for r in jobs.stream_daily_counts_job(spark, small, echo=False).collect())
-    restarted = sorted(tuple(r) for r in jobs.stream_restart_recovery(spark, small).collect())
-    assert restarted == uninterrupted
+def test_restart_gives_the_uninterrupted_table(spark):
+    """The job stops after some of the messages; resumed from its progress, it ends as if it had never stopped."""
+    events = [day(8, 10), day(8, 20), day(9, 1), day(8, 23), day(10, 2), day(9, 5), day(8, 22), day(11, 0)]  # the second last is too late
+    folder = one_event_per_batch(spark, events)
+    tables = []
+    for name, stop_after in [("whole", None), ("stopped", 3)]:
+        table = KeyedTable(spark, f"{folder}/{name}/table", DAILY_KEY, DAILY_COLUMNS).create(spark.createDataFrame([], DAILY_SCHEMA))
+        topic = stream_topic(spark, f"{folder}/topic", max_per_trigger=1)
+        if stop_after:
+            _, counts = jobs.daily_counts_job(topic, table, f"{folder}/{name}", echo=False)
+            assert jobs.run_then_stop(counts, stop_after) + 1 < len(events)
+            assert table.read().count() < 3
+        jobs.run_until_done(*jobs.daily_counts_job(topic, table, f"{folder}/{name}", echo=False))
+        tables.append(sorted((r.window_start.day, r.total_crimes) for r in table.read().collect()))
+    assert tables[0] == tables[1] == [(8, 3), (9, 2), (10, 1)]
+
+
+def test_results_in_local_time(spark):
+    """Windows follow the instants of a zone's readings; the table holds readings, one row per local start."""
+    autumn = D(2022, 11, 6)  # clocks go back at two
+    events = [autumn + dt.timedelta(hours=4, minutes=m) for m in range(3)] + [autumn + dt.timedelta(days=2)]
+    folder = one_event_per_batch(spark, events)
+    table = KeyedTable(spark, f"{folder}/table", DAILY_KEY, DAILY_COLUMNS).create(spark.createDataFrame([], DAILY_SCHEMA))
+    topic = stream_topic(spark, f"{folder}/topic")
+    jobs.run_until_done(*jobs.daily_counts_job(topic, table, folder, zone="America/New_York", echo=False))
+    assert [(r.window_start, r.window_end, r.total_crimes) for r in table.read().collect()] == [
+        (D(2022, 11, 5, 20), D(2022, 11, 6, 19), 3)
+    ]
+    windows = [(20, 6, D(2022, 11, 6, 5, 30)), (15, 6, D(2022, 11, 6, 6, 30))]  # both start at 01:30 local time
+    closed = spark.createDataFrame(
+        [(n, "THEFT", d, start, start + dt.timedelta(hours=5)) for n, d, start in windows],
+        "total_crimes int, primary_type string, district int, window_start timestamp, window_end timestamp",
+    )
+    rows = jobs.stored_rows(closed, ANOMALY_KEY, "America/New_York").collect()
+    assert [(r.total_crimes, r.window_start, r.window_end) for r in rows] == [(15, D(2022, 11, 6, 1, 30), D(2022, 11, 6, 6, 30))]
 
 
 def test_archive_holds_each_message_once(spark, small):
@@ -152,18 +184,20 @@ def test_map_index_has_one_document_per_message(spark, small):
     assert got == sorted(tuple(r) for r in topic_jobs.geo_documents(spark, small).collect())
 
 
-def test_stream_anomalies_delayed_within_bounds(spark, medium):
+@pytest.mark.parametrize("job, delay", [(jobs.stream_anomalies, 0), (jobs.stream_anomalies_delayed, 6)])
+def test_stream_anomalies_within_bounds(spark, medium, job, delay):
     """Emitted bursts are closed under the delayed watermark, unique, and never above the full count."""
     from incidentflow.plans import topic_jobs
 
-    rows = jobs.stream_anomalies_delayed(spark, medium).collect()
+    rows = job(spark, medium).collect()
+    assert rows
     full = {(r["primary_type"], r["district"], r["window_start"]): r["total_crimes"] for r in topic_jobs.sliding_counts(spark, medium).collect()}
     horizon = topic_jobs.incidents(spark, medium).agg(F.max("occurred_at")).first()[0]
     keys = [(r["primary_type"], r["district"], r["window_start"]) for r in rows]
     assert len(keys) == len(set(keys))
     for r, key in zip(rows, keys):
         assert 14 < r["total_crimes"] <= full[key]
-        assert r["window_end"] + dt.timedelta(hours=6) <= horizon
+        assert r["window_end"] + dt.timedelta(hours=delay) <= horizon
 
 
 def test_district_less_messages_advance_the_watermark(spark):
