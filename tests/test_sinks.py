@@ -63,3 +63,16 @@ def test_database_upsert_twice_equals_once(spark):
     table.upsert(new)
     table.upsert(new)
     assert sorted(tuple(r) for r in table.read().collect()) == [("A", 7), ("B", 1)]
+
+
+def test_upsert_statement_for_postgresql(spark):
+    from incidentflow.schema import DAILY_KEY, DAILY_SCHEMA
+    from incidentflow.sinks.jdbc import JdbcKeyedTable
+
+    table = JdbcKeyedTable(spark, "jdbc:postgresql://host/results", "daily", DAILY_KEY, DAILY_SCHEMA)
+    names = '"total_crimes", "domestic_crimes", "district", "window_start", "window_end"'
+    assert table.upsert_statement() == (
+        f"INSERT INTO daily ({names}) SELECT {names} FROM daily_STAGE "
+        'ON CONFLICT ("district", "window_start") DO UPDATE SET "total_crimes" = EXCLUDED."total_crimes", '
+        '"domestic_crimes" = EXCLUDED."domestic_crimes", "window_end" = EXCLUDED."window_end"'
+    )
