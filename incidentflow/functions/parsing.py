@@ -72,7 +72,7 @@ def parse_us_timestamp(c: Column) -> Column:
 
 def parse_iso_local(c: Column) -> Column:
     """``yyyy-MM-ddTHH:mm:ss`` text -> wall-clock timestamp; null for any other form or an impossible time."""
-    return F.when(c.rlike(_ISO_LOCAL_TEXT), F.try_to_timestamp(c, F.lit(ISO_LOCAL_PATTERN)))
+    return F.when(c.rlike(_ISO_LOCAL_TEXT), c.try_cast("timestamp"))
 
 
 def whole_json(text: Column) -> Column:

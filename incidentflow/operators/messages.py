@@ -14,22 +14,18 @@ in JVM expressions, so the same code decodes a batch table and a stream.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.parsing import json_value, parse_iso_local, whole_json
-from ..schema import FIELDS, MESSAGE_NAMES
+from ..schema import FIELDS, MESSAGE_NAMES, Field
 
 # Reasons a message is rejected, in the order they are tested.
 REJECT_REASONS = ("null_value", "not_utf8", "not_json_object", "unknown_key", "bad_date", "wrong_type")
 
-_INT32 = (-(2**31), 2**31 - 1)
-
-
-def _absent(t: Column) -> Column:
-    return t.isNull() | (t == F.lit("VOID"))
-
-
 def _slot(name: str) -> str:
     return f"_v_{name}"
 
@@ -38,47 +34,16 @@ def _kind(name: str) -> str:
     return f"_t_{name}"
 
 
-def _field_checks() -> tuple[dict[str, Column], Column, Column]:
-    """Typed value per column, plus "dates fine" and "other types fine" flags.
-
-    Reads the per-field variant (``_v_<name>``) and its JSON type (``_t_<name>``).
-    """
-    values: dict[str, Column] = {}
-    dates_ok = F.lit(True)
-    types_ok = F.lit(True)
-    for f in FIELDS:
-        v = F.col(_slot(f.message_name))
-        t = F.col(_kind(f.message_name))
-        if f.kind in ("id", "int"):
-            n = F.try_variant_get(v, "$", "bigint")
-            ok = _absent(t) | (t == F.lit("BIGINT"))
-            if f.kind == "int":
-                ok = ok & (_absent(t) | n.between(*_INT32))
-                typed = F.when(ok, n).cast("int")
-            else:
-                typed = n
-            if f.column in ("id", "beat", "year"):
-                typed = F.coalesce(typed, F.lit(0).cast("bigint" if f.kind == "id" else "int"))
-            types_ok = types_ok & ok
-        elif f.kind == "double":
-            ok = _absent(t) | (t == F.lit("BIGINT")) | (t == F.lit("DOUBLE")) | t.startswith("DECIMAL")
-            typed = F.try_variant_get(v, "$", "double")
-            types_ok = types_ok & ok
-        elif f.kind == "flag":
-            ok = _absent(t) | (t == F.lit("BOOLEAN"))
-            typed = F.coalesce(F.try_variant_get(v, "$", "boolean"), F.lit(False))
-            types_ok = types_ok & ok
-        elif f.kind == "text":
-            ok = _absent(t) | (t == F.lit("STRING"))
-            typed = F.try_variant_get(v, "$", "string")
-            types_ok = types_ok & ok
-        else:  # time
-            typed = parse_iso_local(F.try_variant_get(v, "$", "string"))
-            parsed = (t == F.lit("STRING")) & typed.isNotNull()
-            ok = parsed if f.message_name == "Date" else (_absent(t) | parsed)
-            dates_ok = dates_ok & F.coalesce(ok, F.lit(False))
-        values[f.column] = typed
-    return values, dates_ok, F.coalesce(types_ok, F.lit(False))
+def _typed(f: Field) -> Column:
+    """A field's value if it has the field's JSON type and range, else null; times stay text for now."""
+    v, t = F.col(_slot(f.message_name)), F.col(_kind(f.message_name))
+    fits, target = {
+        "id": (t == "BIGINT", "bigint"),
+        "int": (t == "BIGINT", "int"),
+        "double": (t.isin("BIGINT", "DOUBLE") | t.startswith("DECIMAL"), "double"),
+        "flag": (t == "BOOLEAN", "boolean"),
+    }.get(f.kind, (t == "STRING", "string"))
+    return F.when(fits, F.try_variant_get(v, "$", target))
 
 
 def classify_messages(messages: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -109,32 +74,35 @@ def classify_messages(messages: DataFrame, carry: tuple[str, ...] = ()) -> DataF
         (F.size(F.array_except(F.map_keys("_map"), names)) > 0).alias("_unknown"),
         *[F.try_element_at(F.col("_map"), F.lit(n)).alias(_slot(n)) for n in MESSAGE_NAMES],
     )
-    typed_in = fields.select(
-        *keep,
-        "_null",
-        "_utf8",
-        "_object",
-        "_unknown",
-        *[F.col(_slot(n)) for n in MESSAGE_NAMES],
-        *[F.schema_of_variant(F.col(_slot(n))).alias(_kind(n)) for n in MESSAGE_NAMES],
+    flags = ["_null", "_utf8", "_object", "_unknown"]
+    slots, kinds = [_slot(f.message_name) for f in FIELDS], [_kind(f.message_name) for f in FIELDS]
+    present = [F.coalesce(F.col(kind) != "VOID", F.lit(False)).alias(kind) for kind in kinds]
+    # Each value is read once here, and every later projection only looks at what came out.
+    typed = (
+        fields.select(*keep, *flags, *slots, *[F.schema_of_variant(slot).alias(kind) for slot, kind in zip(slots, kinds)])
+        .select(*keep, *flags, *present, *[_typed(f).alias(f.column) for f in FIELDS])
+        .select(*keep, *flags, *kinds, *[parse_iso_local(F.col(f.column)).alias(f.column) if f.kind == "time" else f.column for f in FIELDS])
     )
-    values, dates_ok, types_ok = _field_checks()
+    wrong = {f.message_name: F.col(_kind(f.message_name)) & F.col(f.column).isNull() for f in FIELDS}
+    bad_date = F.col("occurred_at").isNull() | wrong.pop("Updated_On")
+    wrong.pop("Date")
     reason = (
         F.when(F.col("_null"), F.lit("null_value"))
         .when(~F.col("_utf8"), F.lit("not_utf8"))
-        .when(~F.coalesce(F.col("_object"), F.lit(False)), F.lit("not_json_object"))
+        .when(~F.col("_object"), F.lit("not_json_object"))
         .when(F.coalesce(F.col("_unknown"), F.lit(False)), F.lit("unknown_key"))
-        .when(~dates_ok, F.lit("bad_date"))
-        .when(~types_ok, F.lit("wrong_type"))
+        .when(bad_date, F.lit("bad_date"))
+        .when(reduce(or_, wrong.values()), F.lit("wrong_type"))
     )
+    defaults = {"id": F.lit(0).cast("bigint"), "beat": F.lit(0), "year": F.lit(0), "arrest": F.lit(False), "domestic": F.lit(False)}
     # A filter on ``reason`` would otherwise be pushed below these projections
     # with every alias inlined into its condition, re-parsing the JSON once per
     # reference. Catalyst never pushes a filter through a projection holding a
     # nondeterministic expression, so ``reason`` is tied to the partition id.
     barrier = F.spark_partition_id() >= F.lit(0)
-    return typed_in.select(
+    return typed.select(
         *keep,
-        *[values[f.column].alias(f.column) for f in FIELDS],
+        *[F.coalesce(f.column, defaults[f.column]).alias(f.column) if f.column in defaults else f.column for f in FIELDS],
         F.when(barrier, reason).alias("reason"),
     )
 
