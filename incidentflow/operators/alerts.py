@@ -1,4 +1,4 @@
-"""Alerts built on the window counts: merged bursts, and days far above a district's usual level."""
+"""Alerts on series of incidents: merged bursts, days far above a district's usual level, and near repeats."""
 
 from __future__ import annotations
 
@@ -10,6 +10,9 @@ from .windows import anomalies, daily_totals
 BASELINE_DAYS = 28
 SPREADS = 3
 
+REPEAT_DISTANCE = 660  # in the unit of the coordinates
+REPEAT_DAYS = 14
+
 
 def incident_bursts(incidents: DataFrame) -> DataFrame:
     """Anomaly windows of one type and district that overlap or touch, merged into one row per burst.
@@ -65,3 +68,39 @@ def unusual_district_days(incidents: DataFrame) -> DataFrame:
         "district", "window_start", F.col("total_crimes").cast("int").alias("total_crimes"), (F.col("sum") / BASELINE_DAYS).alias("expected"), spread.alias("spread")
     )
     return judged.where(F.col("total_crimes") > F.col("expected") + SPREADS * F.col("spread"))
+
+
+def near_repeats(incidents: DataFrame, distance: int = REPEAT_DISTANCE, days: int = REPEAT_DAYS) -> DataFrame:
+    """Incidents that follow others of their type close by, whatever the district.
+
+    One row for each incident with at least one of its primary_type before it, by more than 0 seconds and
+    at most ``days`` days, and at most ``distance`` away in a straight line: id, primary_type, occurred_at,
+    preceding (how many there are) and last_before (the latest of them). Incidents without coordinates, or
+    with a 0 for unknown, take no part. Incidents must be unique by id.
+
+    Incidents meet on cells as wide as the distance and spans as long as the days. Those of one moment and
+    place are counted before they are spread over the cells and the span that they can reach.
+    """
+    length = days * 86_400
+    cell = lambda axis: F.floor(F.col(axis) / distance)
+    span = F.floor(F.unix_micros("occurred_at") / (length * 1_000_000))
+    around = lambda middle: F.explode(F.sequence(middle - 1, middle + 1))
+    placed = incidents.where("x_coordinate <> 0 AND y_coordinate <> 0").select(
+        "id", "primary_type", "occurred_at", F.col("x_coordinate").cast("long").alias("x"), F.col("y_coordinate").cast("long").alias("y")
+    )
+    earlier = (
+        placed.groupBy("primary_type", F.col("occurred_at").alias("before"), F.col("x").alias("near_x"), F.col("y").alias("near_y"))
+        .agg(F.count("*").alias("n"))
+        .withColumn("cell_x", around(cell("near_x")))
+        .withColumn("cell_y", around(cell("near_y")))
+        .withColumn("span", F.explode(F.array(*(F.floor(F.unix_micros("before") / (length * 1_000_000)) + i for i in (0, 1)))))
+    )
+    later = placed.withColumns({"cell_x": cell("x"), "cell_y": cell("y"), "span": span})
+    in_time = (F.col("before") < F.col("occurred_at")) & (F.unix_micros("occurred_at") - F.unix_micros("before") <= length * 1_000_000)
+    across, along = F.col("x") - F.col("near_x"), F.col("y") - F.col("near_y")
+    return (
+        later.join(earlier, ["primary_type", "cell_x", "cell_y", "span"])
+        .where(in_time & (across * across + along * along <= distance * distance))
+        .groupBy("id", "primary_type", "occurred_at")
+        .agg(F.sum("n").alias("preceding"), F.max("before").alias("last_before"))
+    )

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import ordering, records, windows
+from ..operators import alerts, ordering, records, windows
 from ..operators.encode import encode_json as encode_rows
 from ..operators.encode import message_value
 from ..schema import DAILY_COLUMNS, DAILY_KEY, FIELDS
@@ -87,6 +87,11 @@ def csv_latest_incidents(spark: SparkSession, folder: str) -> DataFrame:
     return records.latest_versions(accepted_csv_incidents(spark, folder).select(*[f.column for f in FIELDS]))
 
 
+def near_repeat_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents that follow others of their type within two weeks and close by, each incident in its current version."""
+    return alerts.near_repeats(csv_latest_incidents(spark, folder))
+
+
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     return csv_export.csv_scan(export_lines(spark, folder))
 

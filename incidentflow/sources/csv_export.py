@@ -1,4 +1,4 @@
-"""Parsing CSV export files that arrive as a table of text lines.
+"""Parsing CSV export files, read from a folder or from a table of text lines.
 
 Each file's lines, in line order and joined by line feeds, form one UTF-8 CSV
 document. A field is quoted only when it starts with a double quote; it then
@@ -21,7 +21,7 @@ the job read them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..schema import FIELDS
@@ -183,3 +183,27 @@ def csv_scan(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
         value = F.when((pos > 0) & (F.size("fields") >= pos), F.try_element_at(F.col("fields"), pos))
         out.append(value.alias(f.csv_name))
     return body.select(*out)
+
+
+def number_lines(text: DataFrame) -> DataFrame:
+    """file_name (the path), line_no (from 1) and line of rows that Spark's text source has read.
+
+    A large file is read in blocks by several tasks. Lines are numbered within their block, and only the
+    blocks' line counts are added up across tasks, so the lines themselves are not shuffled.
+    """
+    rows = text.select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"), F.col("value").alias("line")
+    )
+    blocks = rows.groupBy("file_name", "block").agg(F.min("row").alias("first_row"), F.count("*").alias("n"))
+    before = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.select("file_name", "block", "first_row", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    line_no = F.col("row") - F.col("first_row") + F.col("before") + 1
+    return rows.join(starts, ["file_name", "block"]).select("file_name", line_no.alias("line_no"), "line")
+
+
+def read_export_files(spark: SparkSession, path: str) -> DataFrame:
+    """The records of all headed CSV files under a path, as ``csv_scan`` returns them.
+
+    Lines may end in any of the usual line breaks; one inside a quoted field is kept as a line feed.
+    """
+    return csv_scan(number_lines(spark.read.option("recursiveFileLookup", "true").text(path)))

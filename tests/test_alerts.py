@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -36,6 +37,22 @@ def test_days_above_a_steady_level_are_unusual(spark):
     assert found == {(1, (START + 28 * day).date(), 6, 5.0, 0.0), (2, (START + 29 * day).date(), 1, 0.0, 0.0)}
 
 
+def test_near_repeats_match_brute_force(spark):
+    draw = random.Random(4)
+    place = lambda: draw.choice([None, 0, -300, 1, 600, 661, 1200, draw.randrange(-3000, 3000)])
+    rows = [(i, draw.choice(["THEFT", "ARSON", ""]), START + dt.timedelta(days=draw.randrange(40), seconds=draw.randrange(2)), place(), place()) for i in range(500)]
+    expected = set()
+    for i, kind, at, x, y in rows:
+        before = [
+            other for _, same, other, near_x, near_y in rows
+            if x and y and near_x and near_y and same == kind and dt.timedelta(0) < at - other <= dt.timedelta(days=14) and (x - near_x) ** 2 + (y - near_y) ** 2 <= 660**2
+        ]
+        if before:
+            expected.add((i, kind, at, len(before), max(before)))
+    incidents = spark.createDataFrame(rows, "id long, primary_type string, occurred_at timestamp, x_coordinate int, y_coordinate int")
+    assert set(map(tuple, alerts.near_repeats(incidents).collect())) == expected
+
+
 def test_latest_version_is_taken_whole(spark):
     rows = [(7, "a", True, 1), (7, "b", None, 2), (7, "a", True, 2), (8, None, False, None), (8, None, True, None), (8, None, True, None)]
     found = records.latest_versions(spark.createDataFrame(rows, "id long, block string, arrest boolean, updated_on int"))

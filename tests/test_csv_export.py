@@ -6,9 +6,13 @@ import csv
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from incidentflow.schema import FIELDS
-from incidentflow.sources.csv_export import csv_scan
+from incidentflow.operators.records import latest_versions, split_valid
+from incidentflow.sources.csv_export import csv_scan, read_export_files
+from incidentflow.streaming.exports import arriving_files, incident_table, refresh_job
+from incidentflow.streaming.jobs import run_until_done
 
 HEADER = ",".join(f.message_name for f in FIELDS)
 
@@ -79,3 +83,32 @@ def test_real_export_files(spark, medium):
         files.setdefault(r["file_name"], []).append(r["line"])
     got = sorted((tuple(r) for r in csv_scan(lines, 7).collect()), key=repr)
     assert got == expected_records(files)
+
+
+def test_files_are_read_by_path(spark, tmp_path):
+    for name, lines in TRICKY.items():
+        (tmp_path / name).write_bytes("\n".join(lines).encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64")  # several blocks a file
+    try:
+        found = read_export_files(spark, str(tmp_path)).withColumn("file_name", F.element_at(F.split("file_name", "/"), -1)).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(map(tuple, found), key=repr) == expected_records(TRICKY)
+
+
+def test_arriving_files_keep_the_current_version_of_each_incident(spark, medium, tmp_path):
+    lines = spark.read.parquet(f"{medium}/export_lines.parquet")
+    accepted, rejected = split_valid(csv_scan(lines))
+    expected = latest_versions(accepted.drop("file_name", "line_no")).collect()
+    files: dict[str, list[str]] = {}
+    for row in lines.orderBy("file_name", "line_no").collect():
+        files.setdefault(row.file_name.replace("/", "-"), []).append(row.line)
+    (tmp_path / "arrived").mkdir()
+    table, work = incident_table(spark, str(tmp_path / "table")), str(tmp_path / "work")
+    names = sorted(files, reverse=True)
+    for part in (names[:1], names[1:], []):  # the job is stopped and resumed in between
+        for name in part:
+            (tmp_path / "arrived" / name).write_bytes("\n".join(files[name]).encode())
+        run_until_done(refresh_job(arriving_files(spark, str(tmp_path / "arrived"), files_per_batch=2), table, work))
+    assert sorted(map(tuple, table.read().collect()), key=repr) == sorted(map(tuple, expected), key=repr)
+    assert spark.read.parquet(f"{work}/rejects").count() == rejected.count() > 0
