@@ -7,13 +7,17 @@ what a stage returns is written to the shared checkpoint folder and read again f
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from incidentflow.llm import bpe, jobs, language, leaks, neardup, secrets
 from incidentflow.session import new_workspace
 from incidentflow.sources.tables import table_path
 
 
+def _all_columns(docs: DataFrame) -> list[Column]:
+    return [F.col(f"`{name}`") for name in docs.columns]
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a letter, and those where no language makes up half of the text.
 
@@ -23,23 +27,28 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     model = language.learn(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    column = lambda name: F.col(f"`{name}`")
-    rest = F.struct(*(column(name) for name in docs.columns if name != "text")).alias("rest")
+    rest = F.struct(*_all_columns(docs.drop("text"))).alias("rest")
     found = language.identify(docs.select("text", rest), model).where(f"lang_pred <> '{language.UNKNOWN}' AND score >= 0.5")
     back = {name: F.col("rest")[name] for name in docs.columns if name != "text"} | {"text": F.col("text"), "lang": F.coalesce(F.col("rest")["lang"], "lang_pred")}
     return found.select(*(back[name].alias(name) for name in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document, that with the smallest doc_id, of each group of near-duplicates."""
-    gone = neardup.near_duplicates(docs).where("NOT kept").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document, that with the smallest doc_id, of each group of near-duplicates.
+
+    Rows that share a doc_id are one document: all of them stay if any of their texts does.
+    """
+    verdicts = neardup.near_duplicates(docs).groupBy("doc_id").agg(F.max("kept").alias("kept"))
+    return docs.join(verdicts.where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(*_all_columns(docs))
 
 
 def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold an item of the benchmark."""
+    """Drop documents that hold an item of the benchmark; of rows that share a doc_id, only those that do."""
     items = spark.read.parquet(table_path(folder, "benchmark"))
-    return docs.join(leaks.find_leaks(docs, items).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    row = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc_id")
+    leaked = leaks.find_leaks(docs.select(row, "text"), items).select(F.col("doc_id.doc_id").alias("leaked_id"), F.col("doc_id.text_hash").alias("leaked_hash"))
+    same = docs["doc_id"].eqNullSafe(leaked["leaked_id"]) & (F.xxhash64(docs["text"]) == leaked["leaked_hash"])
+    return docs.join(leaked, same, "left_anti").select(*_all_columns(docs))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
