@@ -154,3 +154,14 @@ def test_pipeline_stages_on_odd_rows(spark, odd, nothing, small):
         for _, stage in corpus_pipeline.STAGES[:-1]:
             assert stage(spark, docs, small).columns == docs.columns
             stage(spark, docs, small).count()
+
+
+def test_pipeline_stages_on_repeated_and_null_ids(spark, tmp_path):
+    passage, other, third = (" ".join(f"{letter}{i}" for i in range(60)) for letter in "pqr")
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(3, other), (5, other), (5, third), (5, third), (6, other), (7, passage), (8, passage.upper()), (8, None), (None, passage), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("a.b", F.lit(1))
+    stages = dict(corpus_pipeline.STAGES)
+    left = lambda name: sorted(((row.doc_id, row.text) for row in stages[name](spark, docs, str(tmp_path)).collect()), key=repr)
+    assert left("near_duplicates") == sorted([row for row in rows if row[0] != 6], key=repr)
+    assert left("benchmark_leaks") == sorted([row for row in rows if (row[1] or "").lower() != passage], key=repr)
