@@ -91,6 +91,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Which documents read like those labelled as good and not toxic, by perplexity."""
-    trusted = _table(spark, folder, "labels").where("quality = 1 AND toxic = 0")
-    return quality.classify(_table(spark, folder, "documents"), trusted)
+    """Which documents read like those labelled as good and not toxic, without a passage like those labelled toxic."""
+    labels = _table(spark, folder, "labels")
+    trusted, toxic = labels.where("quality = 1 AND toxic = 0"), labels.where("toxic = 1")
+    return quality.classify(_table(spark, folder, "documents"), trusted, toxic)

@@ -1,9 +1,12 @@
-"""Quality of texts by perplexity, under a character n-gram model of trusted texts.
+"""Quality of texts under character n-gram models of trusted and of toxic texts.
 
-The model is interpolated modified Kneser-Ney over runs of four bytes. Its counts stay in Spark tables.
+The models are interpolated modified Kneser-Ney over runs of four bytes. Their counts stay in Spark tables.
 Chunks of documents send the distinct runs they hold to shards, where these are joined with the counts
-of each order, and get their log-probabilities back. A document passes if its perplexity lies below a
-quantile of that of trusted texts in the same language.
+of each order, and get their log-probabilities back. A document passes if neither its perplexity nor its
+toxicity lies above a quantile of that of trusted texts in the same language.
+
+Perplexity is a mean over the whole text, which a few insults hardly move. Toxicity is that of the worst
+passage, of any length: how much more probable the model of toxic texts finds it than that of trusted ones.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from incidentflow.llm.chunks import Asked, Gathered, chunk_count, deal
 from incidentflow.llm.words import text_bytes
@@ -22,10 +25,10 @@ from incidentflow.session import checkpoint_root
 #: Bytes in a run; each text counts as if this many less one line breaks came before it.
 ORDER = 4
 
-#: Trusted texts the model learns from, at most. They bound the tables of counts.
+#: Texts each model learns from, at most. They bound the tables of counts.
 TRAINING_TEXTS = 20_000
 
-#: Perplexity below which this share of trusted texts lies, for each language; texts above it fail.
+#: Perplexity and toxicity below which this share of trusted texts lies, for each language; texts above one of them fail.
 QUANTILE = 0.995
 
 
@@ -79,9 +82,9 @@ class KneserNey:
             before = F.shiftright("code", 8).alias(f"before{order}")
             self.context[order] = table.groupBy(before).agg(F.sum("n").alias(f"all{order}"), held.alias(f"held{order}"))
 
-    def score(self, codes: DataFrame) -> DataFrame:
+    def score(self, codes: DataFrame, name: str) -> DataFrame:
         """Add the natural logarithm of the last byte's probability after the others to each code."""
-        chance: Column = F.lit(1 / 256)
+        given, chance = codes.columns, F.lit(1 / 256)
         for order in range(1, ORDER + 1):
             code = F.col("code").bitwiseAND((1 << 8 * order) - 1)
             codes = codes.join(self.own[order], code == F.col(f"own{order}"), "left")
@@ -89,11 +92,22 @@ class KneserNey:
             mixed = (F.coalesce(f"n{order}", F.lit(0.0)) + F.col(f"held{order}") * chance) / F.col(f"all{order}")
             codes = codes.withColumn(f"chance{order}", F.coalesce(mixed, chance))
             chance = F.col(f"chance{order}")
-        return codes.select("code", F.log(chance).alias("log"))
+        return codes.select(*given, F.log(chance).alias(name))
+
+
+def worst_passages(ratio: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """The greatest sum of any unbroken passage of each text, or 0; text i has the ratios from start[i] to start[i + 1]."""
+    sums = np.concatenate([[0.0], np.cumsum(ratio, dtype=float)])
+    parts = (sums[a : b + 1] for a, b in zip(start[:-1].tolist(), start[1:].tolist()))
+    return np.array([(part - np.minimum.accumulate(part)).max() for part in parts], dtype=float)
+
 
+def perplexities(docs: DataFrame, model: KneserNey, toxic: KneserNey | None = None, count: int | None = None) -> DataFrame:
+    """doc_id, lang, the perplexity of each byte of the text and its toxicity; both null for a null or empty text.
 
-def perplexities(docs: DataFrame, model: KneserNey, count: int | None = None) -> DataFrame:
-    """doc_id, lang and the perplexity of each byte of the text; null for a null or empty text."""
+    Toxicity is the natural logarithm of how many times as probable the worst passage is under the model of
+    toxic texts; 0 without such a model.
+    """
     n = count or chunk_count(docs, 16_000_000)
     chunks = deal(docs.select("doc_id", "lang", "text"), n).groupBy("chunk")
     slices = lambda table: (table.slice(begin, 500) for begin in range(0, len(table), 500))
@@ -111,52 +125,75 @@ def perplexities(docs: DataFrame, model: KneserNey, count: int | None = None) ->
     def answer(table: pa.Table, scores: pa.Table) -> pa.Table:
         shard = Gathered(table)
         code = scores["code"].to_numpy()
-        log = scores["log"].to_numpy()[np.argsort(code)].astype("<f4")
-        return pa.table({"chunk": table["chunk"], "shard": table["shard"], "log": shard.parted(log)})
+        order = np.argsort(code)
+        log, toxic_log = (scores[name].to_numpy()[order] for name in ("log", "toxic_log"))
+        ratio = shard.parted((toxic_log - log).astype("<f2"))
+        return pa.table({"chunk": table["chunk"], "shard": table["shard"], "log": shard.parted(log.astype("<f4")), "ratio": ratio})
 
     def finish(table: pa.Table, told: pa.Table) -> pa.Table:
         codes = distinct(table)
         asked = Asked(codes, n)
-        log = asked.told(told, "log", "<f4")[asked.index]
-        values = []
+        log, ratio = asked.told(told, "log", "<f4")[asked.index], asked.told(told, "ratio", "<f2")[asked.index]
+        values, worst = [], []
         for part in slices(table):
             code, start = runs(part["text"])
-            sums = np.concatenate([[0.0], np.cumsum(log[np.searchsorted(codes, code)], dtype=float)])
+            at = np.searchsorted(codes, code)
+            sums = np.concatenate([[0.0], np.cumsum(log[at], dtype=float)])
             size = np.diff(start)
             mean = (sums[start[1:]] - sums[start[:-1]]) / np.maximum(size, 1)
             values.append(pa.array(np.exp(-mean), mask=size == 0))
-        return pa.table({"doc_id": table["doc_id"], "lang": table["lang"], "perplexity": pa.chunked_array(values, pa.float64())})
+            worst.append(pa.array(worst_passages(ratio[at], start), mask=size == 0))
+        found = {"perplexity": pa.chunked_array(values, pa.float64()), "toxicity": pa.chunked_array(worst, pa.float64())}
+        return pa.table({"doc_id": table["doc_id"], "lang": table["lang"], **found})
 
     questions = chunks.applyInArrow(ask, "shard int, chunk int, codes binary").groupBy("shard")
-    scored = model.score(questions.applyInArrow(list_codes, "code long"))
+    scored = model.score(questions.applyInArrow(list_codes, "code long"), "log")
+    scored = toxic.score(scored, "toxic_log") if toxic else scored.withColumn("toxic_log", F.col("log"))
     scored = scored.withColumn("shard", F.pmod("code", F.lit(n)).cast("int"))
-    answers = questions.cogroup(scored.groupBy("shard")).applyInArrow(answer, "chunk int, shard int, log binary")
+    answers = questions.cogroup(scored.groupBy("shard")).applyInArrow(answer, "chunk int, shard int, log binary, ratio binary")
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return chunks.cogroup(answers.groupBy("chunk")).applyInArrow(finish, f"doc_id {id_type}, lang string, perplexity double")
+    return chunks.cogroup(answers.groupBy("chunk")).applyInArrow(finish, f"doc_id {id_type}, lang string, perplexity double, toxicity double")
+
+
+def _some(ids: DataFrame, most: int) -> DataFrame:
+    """As many of the ids as given at most, picked by a hash."""
+    return ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
 
 
-def classify(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """Whether the text of each document reads like trusted text in its language.
+def classify(docs: DataFrame, trusted: DataFrame, toxic: DataFrame | None = None) -> DataFrame:
+    """Whether the text of each document reads like trusted text in its language, and no passage like toxic text.
 
-    docs has doc_id, text and lang; trusted has the doc_id of documents known to be good. The model learns
-    from TRAINING_TEXTS of them at most, picked by a hash of doc_id; perplexities and thresholds are
-    taken over all documents. Returns doc_id, lang, perplexity (for each byte), threshold and good, one
-    row for each input row.
+    docs has doc_id, text and lang; trusted has the doc_id of documents known to be good, toxic that of
+    documents known to be toxic. Each model learns from TRAINING_TEXTS of them at most, picked by a hash of
+    doc_id, and that of trusted texts from half of them at most: the others show how toxic a good text
+    looks that the model has not seen. Perplexities and thresholds are taken over all documents. Returns
+    doc_id, lang, perplexity (for each byte), threshold, toxicity (of the worst passage), toxicity_threshold
+    and good, one row for each input row.
 
     A null or empty text has no perplexity and is not good. Documents with a null lang form a group of
-    their own. A language without trusted documents gets the threshold over all trusted documents; if
-    there are none at all, the threshold is null and every document with a text is good. Rows with equal
-    doc_id are judged one by one. Further input columns are ignored.
+    their own. A language without trusted documents gets the thresholds over all trusted documents; if
+    there are none at all, the thresholds are null and every document with a text is good. Without toxic
+    documents, every toxicity is 0. Rows with equal doc_id are judged one by one. Further input columns
+    are ignored.
     """
     checkpoint_root(docs.sparkSession)
     trusted = trusted.select("doc_id").where("doc_id IS NOT NULL").distinct()
-    training = trusted.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_TEXTS)
-    model = KneserNey(run_counts(docs.join(F.broadcast(training), "doc_id", "left_semi")))
-    found = perplexities(docs, model).checkpoint()
-    known = found.join(trusted, "doc_id")
-    limit = F.percentile_approx("perplexity", F.lit(QUANTILE), F.lit(10_000))
-    limits = known.groupBy(F.col("lang").alias("of_lang")).agg(limit.alias("own"))
-    overall = known.agg(limit.alias("overall")).first()["overall"]
-    threshold = F.coalesce("own", F.lit(overall).cast("double")).alias("threshold")
-    judged = found.join(limits, F.col("lang").eqNullSafe(F.col("of_lang")), "left").select("doc_id", "lang", "perplexity", threshold)
-    return judged.withColumn("good", F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True)))
+    training = _some(trusted, min(TRAINING_TEXTS, (trusted.count() + 1) // 2)).checkpoint()
+    learn = lambda ids: KneserNey(run_counts(docs.join(F.broadcast(ids), "doc_id", "left_semi")))
+    toxic = toxic and _some(toxic.select("doc_id").where("doc_id IS NOT NULL").distinct(), TRAINING_TEXTS).checkpoint()
+    toxic_model = learn(toxic) if toxic and not docs.join(F.broadcast(toxic), "doc_id", "left_semi").isEmpty() else None
+    found = perplexities(docs, learn(training), toxic_model).checkpoint()
+    known = found.join(trusted, "doc_id").join(F.broadcast(training.withColumn("seen", F.lit(True))), "doc_id", "left")
+    quantile = lambda values: F.percentile_approx(values, F.lit(QUANTILE), F.lit(10_000))
+    limits = quantile("perplexity"), quantile(F.when(F.col("seen").isNull(), F.col("toxicity")))
+    by_lang = known.groupBy(F.col("lang").alias("of_lang")).agg(*(limit.alias(f"own{i}") for i, limit in enumerate(limits)))
+    overall = known.agg(*limits).first()
+    thresholds = (
+        F.coalesce(f"own{i}", F.lit(overall[i]).cast("double")).alias(name) for i, name in enumerate(("threshold", "toxicity_threshold"))
+    )
+    judged = found.join(by_lang, F.col("lang").eqNullSafe(F.col("of_lang")), "left").select(*found.columns, *thresholds)
+    passes = [F.coalesce(F.col(value) <= F.col(limit), F.lit(True)) for value, limit in (("perplexity", "threshold"), ("toxicity", "toxicity_threshold"))]
+    return judged.select(
+        "doc_id", "lang", "perplexity", "threshold", "toxicity", "toxicity_threshold",
+        (F.col("perplexity").isNotNull() & passes[0] & passes[1]).alias("good"),
+    )

@@ -97,6 +97,20 @@ def test_quality_tells_noise_from_trusted_text(spark, odd, nothing, medium):
     assert quality.classify(nothing, trusted).count() == 0
 
 
+def test_quality_finds_insults_in_unseen_english_texts(spark, data_root):
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
+    trusted, toxic = labels.where("quality = 1 AND toxic = 0"), labels.where("toxic = 1")
+    found = quality.classify(docs, trusted.where("doc_id % 3 <> 0"), toxic.where("doc_id % 3 <> 0"))
+    rate = lambda rows: found.join(rows.where("doc_id % 3 = 0"), "doc_id").agg(F.avg(F.col("good").cast("int"))).first()[0]
+    english = docs.where("lang = 'en'").select("doc_id")
+    assert rate(toxic.where("quality = 1").join(english, "doc_id")) < 0.2 and rate(trusted) > 0.95
+
+
+def test_worst_passage_of_each_text():
+    ratio = np.array([-1.0, 2, -1, 3, -9, 1, -2, -1, 5])
+    assert quality.worst_passages(ratio, np.array([0, 6, 8, 8, 9])).tolist() == [4, 0, 0, 5]
+
+
 # The credentials in these texts are made up for the test.
 SECRETS = [
     ('token = "abcdefghijkl"', ["assign:0:21"]),
