@@ -32,8 +32,11 @@ PLACEHOLDER = re.compile(r"(?i)change_?me|example|placeholder|redacted|your[_-]|
 
 LEAST_SCORE = 5
 
+#: A declared type and the equals sign after it, as in `: str =`, `: Optional[str] =` or `: str | None =`.
+_TYPED = r"""(?::[\x20\t]*+(?:[&*]*+[A-Za-z_.]++(?:\[[^\n=]{0,60}?\]|<[^\n=]{0,60}?>)?\??(?:[\x20\t]*+\|[\x20\t]*+)?)++(?:[\x20\t]++=(?!=)|=(?=["'])))"""
+
 _ASSIGNMENT = re.compile(
-    r"""(?<![\w.-])([A-Za-z_][\w.-]*+)["'\]]?[\x20\t]*+(?::=|=>|=(?!=)|:(?!:))[\x20\t]*+"""
+    rf"""(?<![\w.-])([A-Za-z_][\w.-]*+)["']?\]?[\x20\t]*+(?:{_TYPED}|:=|=>|=(?!=)|:(?!:))[\x20\t]*+"""
     r"""(?:"([^"\n]*+)"|'([^'\n]*+)'|([^\s"',;(){}\[\]]++))""",
     re.ASCII,
 )

@@ -119,6 +119,12 @@ SECRETS = [
     ("é AKIA" + "A1" * 8 + " 0123456789abcdef0", ["access:2:22", "hex:23:40"]),
     ("dbPwd: 'Xk29-fjQ.pw81'", ["literal:8:21"]),
     ("base = 'Xk29-fjQ.pw81'\nserver.private_key = base", ["literal:8:21"]),
+    ('config["password"] = "Xk29-fjQ.pw81"', ["literal:22:35"]),
+    ("os.environ['DB_PASSWORD'] = 'Xk29-fjQ.pw81'", ["literal:29:42"]),
+    ('password: str = "Xk29-fjQ.pw81"', ["literal:17:30"]),
+    ('def login(user: str, password: Optional[str] = "Xk29-fjQ.pw81")', ["literal:48:61"]),
+    ('password: str | None="Xk29-fjQ.pw81"', ["literal:22:35"]),
+    ("user: name, dbPwd = 'Xk29-fjQ.pw81'", ["literal:21:34"]),
     ("dbPwd = '${FROM_ENVIRONMENT}'\nnote: see below\ncolour = 'Xk29-fjQ.pw81'", []),
     (None, []),
     ("", []),
