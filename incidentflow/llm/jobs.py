@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from incidentflow.llm import bpe, language, leaks, nearest, neardup, packing, pitman_yor, quality, repeats, secrets
+from incidentflow.llm import bpe, language, leaks, lexicon, nearest, neardup, negatives, packing, pitman_yor, quality, repeats, secrets, whitening
 from incidentflow.sources.tables import table_path
 
 
@@ -29,12 +29,28 @@ def fold(folds: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds, F.lit(0))
 
 
+def _whole_vectors(spark: SparkSession, folder: str, steps: int) -> DataFrame:
+    """Embeddings whose components are all finite, with `vector`: these in whole steps of 1/steps, rounded down."""
+    finite = "NOT exists(embedding, x -> x IS NULL OR isnan(x) OR abs(x) = double('infinity'))"
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * steps))
+    return _table(spark, folder, "embeddings").where(finite).withColumn("vector", whole)
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest vectors, by inner product in steps of 1/1024, of every hundredth vector."""
-    finite = "NOT exists(embedding, x -> x IS NULL OR isnan(x) OR abs(x) = double('infinity'))"
-    vectors = _table(spark, folder, "embeddings").where(finite)
-    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024))
-    return nearest.nearest(vectors.select("vec_id", whole.alias("vector")), "vec_id % 100 = 0")
+    return nearest.nearest(_whole_vectors(spark, folder, 1024), "vec_id % 100 = 0")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The four strongest whitened components of every embedding, in steps of 1/256."""
+    return whitening.whiten(_whole_vectors(spark, folder, 256))
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding. The labels of every seventh one are moved on by one, so that
+    neighbours with a wrong label are among them."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return negatives.hard_negatives(_whole_vectors(spark, folder, 256).withColumn("label", moved), "vec_id % 100 = 0")
 
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,6 +58,14 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     return bpe.token_digests(_table(spark, folder, "documents"), rank_file())
 
 
+def encode_documents_by_lexicon(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts and digests of every document under the English byte-level vocabulary."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    found = lexicon.encode_texts(_table(spark, folder, "documents"), tokenizer)
+    n_tokens = (F.octet_length("ids") / 4).cast("long").alias("n_tokens")
+    return found.select("doc_id", n_tokens, F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as token ids, packed into training sequences of 2,048."""
     return packing.pack_tokens(_table(spark, folder, "documents"), rank_file())
