@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
@@ -32,6 +32,9 @@ FREQUENT = 2.0**-19
 #: Characters that are split at once, about; a longer text is cut after letters.
 CHARS = 1 << 20
 
+#: Words of up to so many bytes are merged together; longer ones are rare and merged one by one.
+SHORT = 64
+
 LETTER, DIGIT, SPACE, OTHER, END = range(5)
 _SAMPLE = {LETTER: "a", DIGIT: "1", SPACE: "\n", OTHER: "!"}
 _LETTER_END = regex.compile(r"(?<=[A-Za-z])(?=[ \n.,])")
@@ -122,15 +125,60 @@ class Vocabulary:
 
 
 class Merger:
-    """Merges the bytes of a word pair by pair, the earliest merge first and of equal ones the leftmost."""
+    """Merges the bytes of words pair by pair, in each word the earliest merge first and of equal ones the leftmost."""
 
     def __init__(self, single: np.ndarray, merges: np.ndarray):
-        self.single = single.tolist()
-        self.rank = {(a, b): rank for rank, (a, b, _) in enumerate(merges.tolist())}
-        self.merged = merges[:, 2].tolist()
-
-    def __call__(self, word: bytes) -> list[int]:
-        ids, size, rank = [self.single[byte] for byte in word], len(word), self.rank
+        self.single, self.merges = single, merges
+        keys = _pair(merges[:, 0], merges[:, 1])
+        self.order = np.argsort(keys)
+        self.keys = keys[self.order]
+
+    @cached_property
+    def rank(self) -> dict[tuple[int, int], int]:
+        return {(a, b): rank for rank, (a, b, _) in enumerate(self.merges.tolist())}
+
+    def merge(self, data: np.ndarray, start: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of all words, given as spans of data, in one array, and how many each word has."""
+        short = length <= SHORT
+        ids, word = self._merge_short(data, start[short], length[short])
+        word = np.flatnonzero(short)[word]
+        for one in np.flatnonzero(~short).tolist():
+            own = np.array(self.merge_long(data[start[one] : start[one] + length[one]]), dtype="<i4")
+            ids, word = np.concatenate([ids, own]), np.concatenate([word, np.full(len(own), one)])
+        return ids[np.argsort(word, kind="stable")], np.bincount(word, minlength=len(start))
+
+    def _merge_short(self, data: np.ndarray, start: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and the word of each: every word that still has a pair to merge merges one in each step."""
+        word = np.repeat(np.arange(len(start)), length)
+        ids = self.single[data[np.arange(len(word)) + np.repeat(start - np.cumsum(length) + length, length)]]
+        rank = self._ranks(ids, word, np.arange(len(ids)))
+        done = [(ids[:0], word[:0])]
+        while len(ids):
+            first = np.flatnonzero(np.diff(word, prepend=-1))
+            least = np.repeat(np.minimum.reduceat(rank, first), np.diff(first, append=len(ids)))
+            ended = least == len(self.keys)
+            done.append((ids[ended], word[ended]))
+            at = np.flatnonzero((rank == least) & ~ended)
+            at = at[np.diff(word[at], prepend=-1) != 0]
+            ids[at] = self.merges[rank[at], 2]
+            keep = ~ended
+            keep[at + 1] = False
+            at = np.cumsum(keep)[at] - 1
+            ids, word, rank = ids[keep], word[keep], rank[keep]
+            changed = np.concatenate([at, at[at > 0] - 1])
+            rank[changed] = self._ranks(ids, word, changed)
+        return tuple(np.concatenate(parts) for parts in zip(*done))
+
+    def _ranks(self, ids: np.ndarray, word: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The rank of the merge of each id with the next one of its word; the number of merges if there is none."""
+        after = np.minimum(at + 1, len(ids) - 1)
+        key = _pair(ids[at], ids[after])
+        place = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+        return np.where((self.keys[place] == key) & (word[at] == word[after]) & (after > at), self.order[place], len(self.keys))
+
+    def merge_long(self, data: np.ndarray) -> list[int]:
+        """The ids of one word, however long: merges wait in a heap."""
+        ids, size, rank, merged = self.single[data].tolist(), len(data), self.rank, self.merges[:, 2]
         after, before = list(range(1, size + 1)), list(range(-1, size - 1))
         found = (rank.get(pair) for pair in zip(ids, ids[1:]))
         heap = [(at, i) for i, at in enumerate(found) if at is not None]
@@ -140,7 +188,7 @@ class Merger:
             j = after[i]
             if ids[i] < 0 or j == size or rank.get((ids[i], ids[j])) != at:
                 continue  # one of the two has been merged meanwhile
-            ids[i], ids[j], after[i] = self.merged[at], -1, after[j]
+            ids[i], ids[j], after[i] = int(merged[at]), -1, after[j]
             if after[i] < size:
                 before[after[i]] = i
             for a, b in ((before[i], i), (i, after[i])):
@@ -149,20 +197,24 @@ class Merger:
         return [number for number in ids if number >= 0]
 
 
-def _flat(parts: list, kind: str) -> tuple[np.ndarray, np.ndarray]:
-    """All parts in one array, and where each begins; one more entry than parts."""
-    begin = np.concatenate([[0], np.cumsum([len(part) for part in parts])]).astype(np.int64)
-    return np.concatenate([np.zeros(0, kind), *(np.frombuffer(part, kind) if isinstance(part, bytes) else part for part in parts)]).astype(kind), begin
+def _pair(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return left.astype(np.int64) << 32 | right
+
+
+def _flat(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all parts in one array, and where each begins; one more entry than parts."""
+    return np.frombuffer(b"".join(parts), np.uint8), np.cumsum([0, *map(len, parts)])
 
 
 def compile_lexicon(words: list[bytes], vocabulary: Vocabulary) -> bytes:
     """The content of a lexicon file: the transducer for the words, their token ids, and the vocabulary."""
     words = sorted(words)
-    merge = Merger(vocabulary.bytes, vocabulary.merges)
-    ids, id_start = _flat([merge(word) for word in words], "<i4")
-    tokens, token_start = _flat(vocabulary.tokens, "u1")
+    data, start = _flat(words)
+    ids, sizes = Merger(vocabulary.bytes, vocabulary.merges).merge(data, start[:-1], np.diff(start))
+    id_start = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+    tokens, token_start = _flat(vocabulary.tokens)
     arrays = compile_arrays(words) | {
-        "ids": ids, "id_start": id_start, "tokens": tokens, "token_start": token_start,
+        "ids": ids.astype("<i4"), "id_start": id_start, "tokens": tokens, "token_start": token_start,
         "classes": vocabulary.classes, "merges": vocabulary.merges, "single": vocabulary.bytes,
     }
     places, size = {}, 0
@@ -188,7 +240,7 @@ class Lexicon:
         self.specials = regex.compile("|".join(regex.escape(token) for token in sorted(self.added, key=len, reverse=True)) or r"(?!)")
         starts, tokens = self.table["token_start"].tolist(), self.table["tokens"].tobytes()
         self.tokens = [tokens[a:b] for a, b in zip(starts, starts[1:])]
-        self.merge = lru_cache(maxsize=1 << 17)(Merger(self.table["single"], self.table["merges"]))
+        self.merger = Merger(self.table["single"], self.table["merges"])
 
     def pieces(self, text: str) -> Iterator[tuple[str, int | None]]:
         """Parts of a text that can be split apart from each other, and the ids of added tokens among them."""
@@ -228,23 +280,16 @@ class Lexicon:
         place = look_up(self.table, words.data, words.start, words.length)
         known, begin = place >= 0, self.table["id_start"]
         at, size = begin[place], begin[place + known] - begin[place]
-        extra, used = [self.table["ids"]], len(self.table["ids"])
-
-        def put(word: int, ids: list[int]) -> None:
-            nonlocal used
-            at[word], size[word] = used, len(ids)
-            extra.append(np.array(ids, dtype="<i4"))
-            used += len(ids)
-
-        for word in np.flatnonzero(~known).tolist():
-            put(word, self.merge(words.data[words.start[word] : words.start[word] + words.length[word]].tobytes()))
-        for piece, (_, special) in enumerate(pieces):
-            if special is not None:
-                own = np.flatnonzero(words.text == piece)
-                size[own] = 0
-                put(own[0], [special])
+        merged, sizes = self.merger.merge(words.data, words.start[~known], words.length[~known])
+        at[~known], size[~known] = len(self.table["ids"]) + np.cumsum(sizes) - sizes, sizes
+        special = {piece: number for piece, (_, number) in enumerate(pieces) if number is not None}
+        for place, piece in enumerate(special):  # its words give way to one id
+            own = np.flatnonzero(words.text == piece)
+            size[own] = 0
+            at[own[0]], size[own[0]] = len(self.table["ids"]) + len(merged) + place, 1
+        every = np.concatenate([self.table["ids"], merged, np.array([*special.values()], dtype="<i4")])
         ends = np.cumsum(size)
-        ids = np.concatenate(extra)[np.arange(size.sum()) + np.repeat(at - ends + size, size)].astype("<u4")
+        ids = every[np.arange(size.sum()) + np.repeat(at - ends + size, size)].astype("<u4")
         of_text = np.bincount(owner[words.text], weights=size, minlength=count).astype(np.int64) if len(size) else np.zeros(count, np.int64)
         return np.split(ids, np.cumsum(of_text)[:-1])
 

@@ -15,7 +15,7 @@ from incidentflow.llm import automaton, jobs, lexicon
 #: Pieces that are split in special ways, among them added tokens, joined marks and letters of newer Unicode versions.
 PIECES = [
     "'", "'s", "'re", "'ll", "'l", "'v", " ", "  ", "\n", "\r\n", " ", "\x1c", "\u0085", "᠎", "​", "　", "a", "the", " the",
-    "é", "é", "1", "23", "²", "!", "你好", "。", "E", "<|endoftext|>", "<|endoftext", "\0", "𝒳", "�", "ﷺ", "🏳️‍🌈", "٣", "_", "\U000323af",
+    "é", "é", "1", "23", "²", "!", "你好", "。", "E", "<|endoftext|>", "<|endoftext", "\0", "𝒳", "�", "ﷺ", "🏳️‍🌈", "٣", "_", "\U000323af", "xyzzyx" * 20,
 ]
 
 
