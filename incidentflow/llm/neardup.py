@@ -22,14 +22,17 @@ from incidentflow.llm.words import mix, salt, shingles, split_words
 from incidentflow.session import new_workspace
 
 #: Minwise tokens of a document, independent trees, and branchings from root to leaf. Two documents at
-#: a similarity of 0.75 share a leaf of some tree with a probability of over 0.999.
+#: a similarity of 0.75 share a leaf of some tree with a probability of over 0.998.
 TOKENS, TREES, DEPTH = 64, 16, 6
 
 #: A group of candidates is compared in pairs of blocks: of BLOCK documents as long as that makes no more
 #: than SPREAD blocks, else of more documents, up to LARGE.
 BLOCK, SPREAD, LARGE = 64, 32, 4000
 
-_SCAN = "kind string, shard int, codes binary, members binary, left array<long>, right array<long>, sizes array<long>"
+_SCAN = "kind string, shard int, codes binary, members binary, left array<long>, right array<long>, sizes array<long>, hashes array<long>"
+
+
+_WITH_HASH = ("doc_id", "text", "xxhash64(text) AS text_hash")
 
 
 def set_codes(codes: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -74,21 +77,21 @@ def _scan(docs: DataFrame, width: int, n_shards: int) -> DataFrame:
             if not sets:
                 continue
             sets, sizes = np.concatenate(sets), np.concatenate(sizes)
-            rows = [("docs", 0, b"", b"", batch["doc_id"].to_pylist(), sets, sizes)]
+            rows = [("docs", 0, b"", b"", batch["doc_id"].to_pylist(), sets, sizes, batch["text_hash"])]
             if tokens:
                 distinct, at = np.unique(sets[sizes > 0], return_index=True)
                 leaf, doc = leaves(np.concatenate(tokens)[at])
                 shard, member = (leaf % np.uint64(n_shards)).astype(np.int64), distinct[doc]
                 order, new = group_by_shard(leaf, shard)
-                rows.append(("edges", 0, b"", b"", *star_edges(member[order], new).T, []))
+                rows.append(("edges", 0, b"", b"", *star_edges(member[order], new).T, [], []))
                 head = order[new]
-                rows += [("leaves", number, pack(leaf[head[part]]), pack(member[head[part]]), [], [], []) for number, part in shard_parts(shard[head])]
+                rows += [("leaves", number, pack(leaf[head[part]]), pack(member[head[part]]), [], [], [], []) for number, part in shard_parts(shard[head])]
             numbers = pa.list_(pa.int64())
-            kinds = (pa.string(), pa.int32(), pa.binary(), pa.binary(), numbers, numbers, numbers)
+            kinds = (pa.string(), pa.int32(), pa.binary(), pa.binary(), numbers, numbers, numbers, numbers)
             columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)]
-            yield pa.RecordBatch.from_arrays(columns, ["kind", "shard", "codes", "members", "left", "right", "sizes"])
+            yield pa.RecordBatch.from_arrays(columns, ["kind", "shard", "codes", "members", "left", "right", "sizes", "hashes"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, _SCAN)
+    return docs.selectExpr(*_WITH_HASH).mapInArrow(run, _SCAN)
 
 
 def _meet(table: pa.Table) -> pa.Table:
@@ -132,6 +135,37 @@ def linked(codes: np.ndarray, first: np.ndarray, percent: int) -> np.ndarray:
     return group
 
 
+def _some_sets(codes: np.ndarray, first: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sets of the given rows alone, in the same form: all codes, and where each set begins."""
+    sizes = first[rows + 1] - first[rows]
+    begin = np.concatenate([[0], np.cumsum(sizes)])
+    return codes[np.arange(begin[-1]) + np.repeat(first[rows] - begin[:-1], sizes)], begin
+
+
+def _groups_edges(members: np.ndarray, group: np.ndarray) -> np.ndarray:
+    order = np.argsort(group, kind="stable")
+    return star_edges(members[order], np.concatenate([[True], np.diff(group[order]) > 0]))
+
+
+def _block_edges(vertex: np.ndarray, block: np.ndarray | None, codes: np.ndarray, first: np.ndarray, percent: int) -> np.ndarray:
+    """Edges that connect linked sets, from each to the smallest vertex it is linked with.
+
+    If the sets are of two blocks, each block's own links are left to the task that has it alone: only the
+    smallest vertices of what these links connect are joined, so edges do not multiply with the blocks.
+    """
+    group = linked(codes, first, percent)
+    if block is None:
+        return _groups_edges(vertex, group)
+    smallest = vertex.copy()
+    for number in np.unique(block):
+        rows = np.flatnonzero(block == number)
+        _, own = np.unique(linked(*_some_sets(codes, first, rows), percent), return_inverse=True)
+        least = np.full(own.max() + 1, np.iinfo(np.int64).max)
+        np.minimum.at(least, own, vertex[rows])
+        smallest[rows] = least[own]
+    return _groups_edges(smallest, group)
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """Groups of near-duplicate documents: doc_id, n_shingles, component_id and kept for each row.
 
@@ -143,7 +177,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     Null and empty texts, and texts without words, have no shingles and are linked with nothing, as are
     rows with a null doc_id (these get a null component_id and are kept). Further input columns are
     ignored. Trees and tokens are set so that a link at a similarity of 0.75 is found with a probability
-    of over 0.999; every link is confirmed on full sets.
+    of over 0.998; every link is confirmed on full sets.
     """
     spark = docs.sparkSession
     folder = new_workspace(spark, "near-duplicates")
@@ -151,13 +185,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     n_shards = max(64, math.ceil(n_docs / 10_000))
     _scan(docs, width, n_shards).write.parquet(f"{folder}/scan")
     scan = spark.read.parquet(f"{folder}/scan")
-    zipped = scan.where("kind = 'docs'").select(F.inline(F.arrays_zip("left", "right", "sizes")))
-    sets = zipped.select(F.col("left").alias("doc_id"), F.when(F.col("sizes") > 0, F.col("right")).alias("set"), F.col("sizes").alias("n_shingles"))
+    zipped = scan.where("kind = 'docs'").select(F.inline(F.arrays_zip("left", "right", "sizes", "hashes")))
+    sets = zipped.select(F.col("left").alias("doc_id"), F.when(F.col("sizes") > 0, F.col("right")).alias("set"), F.col("sizes").alias("n_shingles"), "hashes")
     local = scan.where("kind = 'edges'").select(F.inline(F.arrays_zip("left", "right"))).toDF("a", "b")
     met = scan.where("kind = 'leaves'").select("shard", "codes", "members").groupBy("shard").applyInArrow(_meet, "a long, b long")
     candidates = components(local.union(met))
 
-    smallest = sets.where("doc_id IS NOT NULL AND set IS NOT NULL").groupBy("set").agg(F.min("doc_id").alias("doc_id")).checkpoint()
+    first_row = F.min(F.struct("doc_id", F.col("hashes").alias("text_hash"))).alias("row")
+    smallest = sets.where("doc_id IS NOT NULL AND set IS NOT NULL").groupBy("set").agg(first_row).select("set", "row.*").checkpoint()
     links = _confirm(docs, smallest, candidates, width, percent, n_docs)
     reached = components(links)
     named = smallest.join(reached, smallest.set == reached.vertex, "left").select("set", "doc_id", F.coalesce("component", "set").alias("component")).checkpoint()
@@ -178,9 +213,9 @@ def _confirm(docs: DataFrame, smallest: DataFrame, candidates: DataFrame, width:
     bins = max(64, math.ceil(n_docs / 1000))
     dealt = (
         candidates.join(smallest, candidates.vertex == smallest.set)
-        .join(docs.select("doc_id", "text"), "doc_id")
+        .join(docs.selectExpr(*_WITH_HASH), ["doc_id", "text_hash"])
         .join(large, F.col("component") == F.col("large"), "left")
-        .select("vertex", "component", "text", "large", F.coalesce(own, F.lit(0)).alias("own"), other.alias("other"))
+        .select("vertex", "component", "text", "large", F.coalesce(own, F.lit(0)).alias("own"), other.alias("other"))  # a group's blocks meet in pairs
         .withColumn("bin", F.when(F.col("large").isNull(), F.pmod(F.xxhash64("component"), F.lit(bins))).otherwise(F.col("large")))
         .withColumn("low", F.when(F.col("large").isNull(), -1).otherwise(F.least("own", "other")))
         .withColumn("high", F.greatest("own", "other"))
@@ -189,19 +224,14 @@ def _confirm(docs: DataFrame, smallest: DataFrame, candidates: DataFrame, width:
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("component")
         codes, first = shingles(split_words(table["text"], lower=True), width)
-        vertex, component = table["vertex"].to_numpy(), table["component"].to_numpy()
-        rows = np.flatnonzero(set_codes(codes, first) == vertex)  # another row may have the same doc_id
+        vertex, component, own = (table[name].to_numpy() for name in ("vertex", "component", "own"))
+        # Each block connects its own documents where it meets itself, or where its group has no other.
+        pair = table["low"][0].as_py() not in (-1, table["high"][0].as_py())
         edges = [np.zeros((0, 2), dtype=np.int64)]
-        for part in np.split(rows, np.flatnonzero(np.diff(component[rows])) + 1):
-            if len(part) > 1:
-                sizes = first[part + 1] - first[part]
-                begin = np.concatenate([[0], np.cumsum(sizes)])
-                own = codes[np.arange(begin[-1]) + np.repeat(first[part] - begin[:-1], sizes)]
-                group = linked(own, begin, percent)
-                order = np.argsort(group, kind="stable")
-                new = np.concatenate([[True], np.diff(group[order]) > 0])
-                edges.append(star_edges(vertex[part][order], new))
+        for rows in np.split(np.arange(len(vertex)), np.flatnonzero(np.diff(component)) + 1):
+            if len(rows) > 1:
+                edges.append(_block_edges(vertex[rows], own[rows] if pair else None, *_some_sets(codes, first, rows), percent))
         edges = np.concatenate(edges)
         return pa.table({"a": pa.array(edges[:, 0]), "b": pa.array(edges[:, 1])})
 
-    return dealt.select("bin", "low", "high", "vertex", "component", "text").groupBy("bin", "low", "high").applyInArrow(compare, "a long, b long")
+    return dealt.select("bin", "low", "high", "own", "vertex", "component", "text").groupBy("bin", "low", "high").applyInArrow(compare, "a long, b long")
