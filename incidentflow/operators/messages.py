@@ -7,9 +7,11 @@ the coordinates, booleans for the flags, strings for text, and a
 ``yyyy-MM-ddTHH:mm:ss`` string naming a real time for Date (required) and
 Updated_On (optional). A string of digits is not an integer.
 
-The value is parsed once into a VARIANT; each field's JSON type is read with
-``schema_of_variant`` and its value with ``try_variant_get``. Everything stays
-in JVM expressions, so the same code decodes a batch table and a stream.
+The object is read into typed columns at once, and once more into a VARIANT, whose
+type text shows every key with the JSON type of its value: one pattern accepts the
+text as a whole. Keys and ranges are looked at one by one only where it does not, or
+where a number is missing. Everything stays in JVM expressions, so the same code
+decodes a batch table and a stream.
 """
 
 from __future__ import annotations
@@ -21,29 +23,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.parsing import json_value, parse_iso_local, whole_json
-from ..schema import FIELDS, MESSAGE_NAMES, Field
+from ..schema import FIELDS, MESSAGE_NAMES
 
 # Reasons a message is rejected, in the order they are tested.
 REJECT_REASONS = ("null_value", "not_utf8", "not_json_object", "unknown_key", "bad_date", "wrong_type")
 
-def _slot(name: str) -> str:
-    return f"_v_{name}"
 
+# The JSON types a field accepts, as a VARIANT's type text names them, and the type its value is read as.
+_JSON_TYPES = {"id": "BIGINT", "int": "BIGINT", "double": r"BIGINT|DOUBLE|DECIMAL\(\d+,\d+\)", "flag": "BOOLEAN"}
+_READ_AS = {"id": "bigint", "int": "int", "double": "double", "flag": "boolean"}
 
-def _kind(name: str) -> str:
-    return f"_t_{name}"
+_OBJECT = "struct<" + ", ".join(f"{f.message_name}: {_READ_AS.get(f.kind, 'string')}" for f in FIELDS) + ">"
 
-
-def _typed(f: Field) -> Column:
-    """A field's value if it has the field's JSON type and range, else null; times stay text for now."""
-    v, t = F.col(_slot(f.message_name)), F.col(_kind(f.message_name))
-    fits, target = {
-        "id": (t == "BIGINT", "bigint"),
-        "int": (t == "BIGINT", "int"),
-        "double": (t.isin("BIGINT", "DOUBLE") | t.startswith("DECIMAL"), "double"),
-        "flag": (t == "BOOLEAN", "boolean"),
-    }.get(f.kind, (t == "STRING", "string"))
-    return F.when(fits, F.try_variant_get(v, "$", target))
+# The type text of an object that has known keys only, each with a right value or null; keys come sorted.
+_ACCEPTED = (
+    "^OBJECT<"
+    + "".join(
+        rf"(?:{f.message_name}: (?:{_JSON_TYPES.get(f.kind, 'STRING')}|VOID)(?:, |(?=>\z)))?+"
+        for f in sorted(FIELDS, key=lambda f: f.message_name)
+    )
+    + r">\z"
+)
 
 
 def classify_messages(messages: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -52,9 +52,8 @@ def classify_messages(messages: DataFrame, carry: tuple[str, ...] = ()) -> DataF
     Output: partition, offset, the columns named in ``carry``, the 22 typed
     incident columns, reason.
 
-    The work is split into successive projections (parse once, then look up
-    each field once, then type it) so that no expression is evaluated again
-    for every place that uses it.
+    The work is split into successive projections (parse once, then take the
+    fields) so that no expression is evaluated again for every place that uses it.
     """
     keep = ["partition", "offset", *carry]
     text = F.col("value").cast("string")
@@ -63,36 +62,24 @@ def classify_messages(messages: DataFrame, carry: tuple[str, ...] = ()) -> DataF
         F.col("value").isNull().alias("_null"),
         F.is_valid_utf8(text).alias("_utf8"),
         text.alias("_text"),
+        F.from_json(text, _OBJECT).alias("_fields"),
         whole_json(text).alias("_parsed"),
-    ).select(*keep, "_null", "_utf8", json_value(F.col("_parsed"), F.col("_text"), "map<string,variant>").alias("_map"))
-    names = F.array(*[F.lit(n) for n in MESSAGE_NAMES])
-    fields = parsed.select(
-        *keep,
-        "_null",
-        "_utf8",
-        F.col("_map").isNotNull().alias("_object"),
-        (F.size(F.array_except(F.map_keys("_map"), names)) > 0).alias("_unknown"),
-        *[F.try_element_at(F.col("_map"), F.lit(n)).alias(_slot(n)) for n in MESSAGE_NAMES],
-    )
-    flags = ["_null", "_utf8", "_object", "_unknown"]
-    slots, kinds = [_slot(f.message_name) for f in FIELDS], [_kind(f.message_name) for f in FIELDS]
-    present = [F.coalesce(F.col(kind) != "VOID", F.lit(False)).alias(kind) for kind in kinds]
-    # Each value is read once here, and every later projection only looks at what came out.
-    typed = (
-        fields.select(*keep, *flags, *slots, *[F.schema_of_variant(slot).alias(kind) for slot, kind in zip(slots, kinds)])
-        .select(*keep, *flags, *present, *[_typed(f).alias(f.column) for f in FIELDS])
-        .select(*keep, *flags, *kinds, *[parse_iso_local(F.col(f.column)).alias(f.column) if f.kind == "time" else f.column for f in FIELDS])
+    ).select(*keep, "_null", "_utf8", "_text", "_fields", F.schema_of_variant(json_value(F.col("_parsed"), F.col("_text"), "variant")).alias("_types"))
+    # A field that is read as text keeps its JSON form if it is none, which no time looks like.
+    typed = parsed.select(
+        *keep, "_null", "_utf8", "_text", "_types", F.col("_types").rlike(_ACCEPTED).alias("_accepted"), F.col("_fields.Updated_On").alias("_updated_on"),
+        *[parse_iso_local(value).alias(f.column) if f.kind == "time" else value.alias(f.column) for f in FIELDS for value in [F.col("_fields")[f.message_name]]],
     )
-    wrong = {f.message_name: F.col(_kind(f.message_name)) & F.col(f.column).isNull() for f in FIELDS}
-    bad_date = F.col("occurred_at").isNull() | wrong.pop("Updated_On")
-    wrong.pop("Date")
+    unknown = F.size(F.array_except(F.json_object_keys("_text"), F.array(*map(F.lit, MESSAGE_NAMES)))) > 0
+    bad_date = F.col("occurred_at").isNull() | (F.col("updated_on").isNull() & F.col("_updated_on").isNotNull())
+    too_large = [F.col(f.column).isNull() & F.col("_types").contains(f"{f.message_name}: BIGINT") for f in FIELDS if f.kind == "int"]
     reason = (
         F.when(F.col("_null"), F.lit("null_value"))
         .when(~F.col("_utf8"), F.lit("not_utf8"))
-        .when(~F.col("_object"), F.lit("not_json_object"))
-        .when(F.coalesce(F.col("_unknown"), F.lit(False)), F.lit("unknown_key"))
+        .when(~F.coalesce(F.col("_types").startswith("OBJECT<"), F.lit(False)), F.lit("not_json_object"))
+        .when(~F.col("_accepted") & unknown, F.lit("unknown_key"))
         .when(bad_date, F.lit("bad_date"))
-        .when(reduce(or_, wrong.values()), F.lit("wrong_type"))
+        .when(~F.col("_accepted") | reduce(or_, too_large), F.lit("wrong_type"))
     )
     defaults = {"id": F.lit(0).cast("bigint"), "beat": F.lit(0), "year": F.lit(0), "arrest": F.lit(False), "domestic": F.lit(False)}
     # A filter on ``reason`` would otherwise be pushed below these projections

@@ -55,6 +55,16 @@ CASES = [
     (variant(Arrest=1), "wrong_type"),
     (variant(Latitude="41.9"), "wrong_type"),
     (variant(Block=5), "wrong_type"),
+    (variant(Block=["X"]), "wrong_type"),
+    (variant(District={"Ward": 3}), "wrong_type"),
+    (variant(X_Coordinate=2**70), "wrong_type"),
+    (variant(ID=2**63), "wrong_type"),
+    (variant(Date=20220708), "bad_date"),
+    (variant(Updated_On=True), "bad_date"),
+    (variant(**{"Arrest: BOOLEAN, Ward": 5}), "unknown_key"),
+    (variant(**{"ward": 5}), "unknown_key"),
+    (variant(**{"": 5}, Date=None), "unknown_key"),
+    (variant()[:-1] + b', "ID": 3}', "not_json_object"),
     (variant(), None),
     (variant(ID=KeyError, Beat=KeyError, Year=KeyError, Arrest=KeyError, Domestic=KeyError, Ward=KeyError), None),
     (variant(ID=2**40, Latitude=41, Longitude=-87.5), None),
