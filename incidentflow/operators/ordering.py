@@ -1,10 +1,11 @@
 """Computations over one global order: gapless numbering and a running maximum.
 
 A window function over a whole table without a partition key runs in a single
-task. Instead, rows are range-partitioned on the full ordering key into
+task. Instead, the rows are checkpointed, so that what they come from is worked
+out once, and then range-partitioned on the full ordering key into
 balanced chunks (the key is made unique, so even a hot value or many identical
-rows split evenly), the chunked rows are checkpointed so chunk numbers stay
-fixed if a task is retried, a per-chunk summary (a count, a maximum) is folded
+rows split evenly; finding the ranges reads the checkpointed rows). The chunked
+rows are checkpointed so chunk numbers stay fixed if a task is retried, a per-chunk summary (a count, a maximum) is folded
 into a prefix over the small chunk table, and each chunk finishes the work with
 a window function partitioned by chunk. Only the chunk table, one row per
 chunk, is broadcast.
@@ -31,7 +32,7 @@ def range_chunks(df: DataFrame, order: list[Column], chunks: int | None = None)
     """
     checkpoint_root(df.sparkSession)
     n = chunks or chunk_count(df)
-    chunked = df.repartitionByRange(n, *order).withColumn(CHUNK, F.spark_partition_id())
+    chunked = df.checkpoint().repartitionByRange(n, *order).withColumn(CHUNK, F.spark_partition_id())
     return chunked.checkpoint(eager=True)
 
 

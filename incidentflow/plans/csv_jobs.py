@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from ..operators import alerts, ordering, records, windows
 from ..operators.encode import encode_json as encode_rows
 from ..operators.encode import message_value
-from ..schema import DAILY_COLUMNS, DAILY_KEY, FIELDS
+from ..schema import FIELDS
 from ..session import new_workspace, prepare
-from ..sinks.keyed_table import KeyedTable
 from ..sources import csv_export
-from ..sources.tables import DAILY_TABLE, EXPORT_LINES, INCIDENT_CSV, read_table
+from ..sources.tables import EXPORT_LINES, INCIDENT_CSV, read_table
 from ..sources.topic import publish_messages, read_published
+from .store_jobs import stored_daily
 
 SEQUENCE_ORDER = ["occurred_at", "id", "updated_on"]
 
@@ -153,7 +153,6 @@ def csv_daily_backfill_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill the stored daily table from the CSV export: validate (rejects aside), count, upsert."""
     work = new_workspace(spark, "csv-daily-backfill")
     typed, _ = load_validated(csv_rows(spark, folder), work)
-    table = KeyedTable(spark, f"{work}/{DAILY_TABLE}", DAILY_KEY, DAILY_COLUMNS)
-    table.create(read_table(spark, folder, DAILY_TABLE))
+    table = stored_daily(spark, folder, work)
     table.upsert(windows.daily_district_counts(typed))
     return table.read()

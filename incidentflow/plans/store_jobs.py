@@ -24,13 +24,18 @@ def read_results(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, DAILY_TABLE).select(*DAILY_COLUMNS)
 
 
+BY_DAY = "to_date(window_start)"
+
+
 def stored_daily(spark: SparkSession, folder: str, workspace: str) -> KeyedTable:
-    table = KeyedTable(spark, f"{workspace}/{DAILY_TABLE}", DAILY_KEY, DAILY_COLUMNS)
+    """A copy of the stored daily table, by day."""
+    table = KeyedTable(spark, f"{workspace}/{DAILY_TABLE}", DAILY_KEY, DAILY_COLUMNS, stored_by=BY_DAY)
     return table.create(read_table(spark, folder, DAILY_TABLE))
 
 
 def stored_anomalies(spark: SparkSession, folder: str, workspace: str) -> KeyedTable:
-    table = KeyedTable(spark, f"{workspace}/{ANOMALY_TABLE}", ANOMALY_KEY, ANOMALY_COLUMNS)
+    """A copy of the stored anomaly table, by day."""
+    table = KeyedTable(spark, f"{workspace}/{ANOMALY_TABLE}", ANOMALY_KEY, ANOMALY_COLUMNS, stored_by=BY_DAY)
     return table.create(read_table(spark, folder, ANOMALY_TABLE))
 
 
@@ -90,11 +95,11 @@ def anomaly_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def anomaly_end_repair(spark: SparkSession, folder: str, window_hours: int = windows.WINDOW_HOURS) -> DataFrame:
-    """Rewrite the stored anomaly table so every window_end is window_start plus the window length."""
+    """Bring every window_end of the stored anomaly table to window_start plus the window length."""
     prepare(spark)
     table = stored_anomalies(spark, folder, new_workspace(spark, "anomaly-end-repair"))
-    fixed = table.read().withColumn("window_end", F.col("window_start") + F.expr(f"INTERVAL {window_hours} HOURS"))
-    table.rewrite(fixed)
+    true_end = F.col("window_start") + F.expr(f"INTERVAL {window_hours} HOURS")
+    table.upsert(table.read().where(~F.col("window_end").eqNullSafe(true_end)).withColumn("window_end", true_end))
     return table.read()
 
 

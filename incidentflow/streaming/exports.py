@@ -24,7 +24,7 @@ def arriving_files(spark: SparkSession, path: str, files_per_batch: int | None =
 def incident_table(spark: SparkSession, path: str) -> KeyedTable:
     """The stored incident table at a path, created empty if it has no content yet."""
     table = KeyedTable(spark, path, ["id"], INCIDENT_COLUMNS, INCIDENT_SCHEMA)
-    return table if table.current_version() is not None else table.create(spark.createDataFrame([], INCIDENT_SCHEMA))
+    return table if table.exists() else table.create(spark.createDataFrame([], INCIDENT_SCHEMA))
 
 
 def refresh_job(files: DataFrame, table: KeyedTable, work: str) -> DataStreamWriter:

@@ -23,6 +23,18 @@ def test_numbering_is_gapless_and_ordered(spark):
     assert keys == sorted(keys)
 
 
+def test_each_row_is_worked_out_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(5000).mapInArrow(count, "id long")
+    assert ordering.number_rows(rows, ["id"]).count() == seen.value == 5000
+
+
 def test_running_max_matches_brute_force(spark):
     rng = random.Random(11)
     rows = [(i, rng.randrange(4), rng.randrange(10_000)) for i in range(3000)]

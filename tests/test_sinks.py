@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
+from pyspark.sql import functions as F
+
 from incidentflow.session import checkpoint_root
 from incidentflow.sinks.document_index import DocumentIndex, bulk_lines
 from incidentflow.sinks.keyed_table import KeyedTable
@@ -24,6 +27,21 @@ def test_upsert_twice_equals_once(spark):
     assert once == twice == [("A", 7), ("B", 1), ("C", 1)]
 
 
+def test_upsert_rewrites_only_the_days_it_touches(spark):
+    columns = "k string, day date, n int"
+    table = KeyedTable(spark, folder(spark, "keyed"), ["k", "day"], ["k", "day", "n"], stored_by="day")
+    days = [dt.date(2023, 5, day) for day in range(1, 6)]
+    table.create(spark.createDataFrame([(k, day, 1) for day in days for k in "AB"], columns))
+    files = lambda: {row[0]: row[1] for row in table._stored().select("_part", F.col("_metadata.file_path")).distinct().collect()}
+    before = files()
+    assert table.upsert(spark.createDataFrame([("A", days[1], 5), ("C", days[3], 7)], columns)) == ["2023-05-02", "2023-05-04"]
+    after = files()
+    assert {day for day in before if after[day] != before[day]} == {"2023-05-02", "2023-05-04"}
+    changed = {("A", days[1]): 5, ("C", days[3]): 7}
+    assert {(r.k, r.day): r.n for r in table.read().collect()} == {(k, day): 1 for day in days for k in "AB"} | changed
+    assert table.upsert(spark.createDataFrame([], columns)) == [] and files() == after
+
+
 def test_upsert_keeps_latest_of_clashing_rows(spark):
     table = KeyedTable(spark, folder(spark, "keyed"), ["k"], ["k", "n", "at"])
     table.create(spark.createDataFrame([], "k string, n int, at int"))
