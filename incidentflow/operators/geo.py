@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from ..functions.formatting import json_double, json_object
 from ..functions.parsing import json_value, whole_json
+from .ordering import number_rows
 
 CELLS_PER_DEGREE = 100
 MAP_INDEX = "location"
 GEO_INDEX = "locationv2"
+PAGE_SIZE = 10
 
 
 def project_location(incidents: DataFrame) -> DataFrame:
@@ -77,6 +79,26 @@ def index_overview(docs: DataFrame) -> DataFrame:
     )
 
 
+def index_pages(docs: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
+    """Each index's documents in order of doc_id, cut into pages: index_name, page, position (both from 1), doc_id, source."""
+    numbered = number_rows(docs.select("index_name", "doc_id", "source"), ["index_name", "doc_id"], "at").checkpoint()
+    first = numbered.groupBy("index_name").agg(F.min("at").alias("first"))
+    place = F.col("at") - F.col("first")
+    page, position = F.floor(place / size) + 1, (place % size + 1).cast("int")
+    return numbered.join(first, "index_name").select("index_name", page.alias("page"), position.alias("position"), "doc_id", "source")
+
+
+def page_after(docs: DataFrame, index_name: str, last_seen: str | None = None, size: int = PAGE_SIZE) -> DataFrame:
+    """The page of an index that follows the document `last_seen`, or the first one: doc_id and source.
+
+    Only documents beyond that id are read, and each task keeps no more than a page of them.
+    """
+    later = docs.where(F.col("index_name") == F.lit(index_name))
+    if last_seen is not None:
+        later = later.where(F.col("doc_id") > F.lit(last_seen))
+    return later.orderBy("doc_id").limit(size).select("doc_id", "source")
+
+
 def map_cells(points: DataFrame, lat: str = "latitude", lon: str = "longitude", per_degree: int = CELLS_PER_DEGREE) -> DataFrame:
     """lat_cell, lon_cell, total_crimes: valid points per grid cell of 1/``per_degree`` degree."""
     keep = points.where(valid_point(F.col(lat), F.col(lon)))

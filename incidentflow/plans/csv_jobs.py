@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import alerts, ordering, records, windows
+from ..operators import alerts, ordering, records, reports, windows
 from ..operators.encode import encode_json as encode_rows
 from ..operators.encode import message_value
 from ..schema import FIELDS
@@ -92,6 +92,11 @@ def near_repeat_incidents(spark: SparkSession, folder: str) -> DataFrame:
     return alerts.near_repeats(csv_latest_incidents(spark, folder))
 
 
+def monthly_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly incident report over the current version of each incident."""
+    return reports.monthly_report(csv_latest_incidents(spark, folder))
+
+
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     return csv_export.csv_scan(export_lines(spark, folder))
 

@@ -25,6 +25,11 @@ def index_overview(spark: SparkSession, folder: str) -> DataFrame:
     return geo.index_overview(location_docs(spark, folder))
 
 
+def index_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document of the map indexes, on the page where a search for all of them would show it."""
+    return geo.index_pages(location_docs(spark, folder))
+
+
 def index_map_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Grid cells of the points in the geo-typed index the map is drawn from."""
     points = geo.geo_points(location_docs(spark, folder)).where(F.col("index_name") == F.lit(geo.GEO_INDEX))
@@ -56,5 +61,5 @@ def geo_index_write(spark: SparkSession, folder: str) -> DataFrame:
     )
     index = DocumentIndex(spark, f"{work}/{geo.MAP_INDEX}", geo.MAP_INDEX)
     index.write_batch(docs, 0)
-    index.write_bulk_files(docs, 0)
+    index.write_bulk_files(0)
     return index.read().select("partition", "offset", "index_name", "document")

@@ -8,6 +8,8 @@ applies, so the comparisons check decoding as well.
 
 from __future__ import annotations
 
+from ..schema import INCIDENT_COLUMNS
+
 # Accepted topic messages decoded into typed incidents (DuckDB JSON functions).
 DECODED_MESSAGES_SQL = r"""
 WITH raw AS (
@@ -332,7 +334,35 @@ WHERE f.district IS NULL OR s.district IS NULL
    OR s.window_end IS DISTINCT FROM f.window_end
 """
 
+# The monthly report over the latest version of each accepted incident; ties go to the greater values, column by column.
+_VERSION_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in ("updated_on", *(c for c in INCIDENT_COLUMNS if c not in ("id", "updated_on"))))
+MONTHLY_REPORT_SQL = f"""
+WITH accepted AS ({ACCEPTED_CSV_SQL}), latest AS (
+  SELECT *, date_trunc('month', occurred_at)::DATE AS month FROM accepted
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY {_VERSION_ORDER}) = 1
+), scoped AS (
+  SELECT month, 'all' AS scope, 0 AS district, '' AS primary_type, arrest, domestic FROM latest
+  UNION ALL SELECT month, 'type', 0, primary_type, arrest, domestic FROM latest
+  UNION ALL SELECT month, 'district', district, '', arrest, domestic FROM latest WHERE district IS NOT NULL
+  UNION ALL SELECT month, 'district_type', district, primary_type, arrest, domestic FROM latest WHERE district IS NOT NULL
+), counted AS (
+  SELECT month, scope, district, primary_type, count(*) AS incidents,
+    count(*) FILTER (arrest) AS arrests, count(*) FILTER (domestic) AS domestic
+  FROM scoped GROUP BY ALL
+)
+SELECT c.*, coalesce(p.incidents, 0) AS previous_incidents
+FROM counted c LEFT JOIN counted p
+  ON p.month = c.month - INTERVAL 1 MONTH AND p.scope = c.scope AND p.district = c.district AND p.primary_type = c.primary_type
+"""
+
+INDEX_PAGES_SQL = """
+SELECT index_name, (n - 1) // 10 + 1 AS page, (n - 1) % 10 + 1 AS position, doc_id, source
+FROM (SELECT *, row_number() OVER (PARTITION BY index_name ORDER BY doc_id) AS n FROM location_docs)
+"""
+
 ORACLES: dict[str, str] = {
+    "monthly_report": MONTHLY_REPORT_SQL,
+    "index_pages": INDEX_PAGES_SQL,
     "decode_json": DECODED_MESSAGES_SQL,
     "daily_district_counts": DAILY_DISTRICT_COUNTS_SQL,
     "daily_totals": DAILY_TOTALS_SQL,

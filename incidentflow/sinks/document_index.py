@@ -38,8 +38,9 @@ class DocumentIndex:
             f"{self.path}/batch={int(batch_id)}"
         )
 
-    def write_bulk_files(self, docs: DataFrame, batch_id: int) -> str:
-        """Write the batch as newline-delimited bulk requests, ready to post to a search server."""
+    def write_bulk_files(self, batch_id: int) -> str:
+        """Write a batch of the index as newline-delimited bulk requests, ready to post to a search server."""
+        docs = self.spark.read.parquet(f"{self.path}/batch={int(batch_id)}")
         target = f"{self.path}/_bulk/batch={int(batch_id)}"
         bulk_lines(docs, self.name).write.mode("overwrite").text(target)
         return target

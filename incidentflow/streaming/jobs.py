@@ -8,6 +8,9 @@ a deployment chooses the trigger:
     for query in daily_counts_job(topic, table, "/data/progress"):
         query.trigger(processingTime="10 seconds").start()
 
+Where several jobs need the same topic, ``decoding_job`` decodes each message once into a typed table, and
+``decoded_stream`` follows that table; the jobs take such a stream in place of the topic.
+
 Each query keeps its progress in a checkpoint folder, so it can stop and resume without
 counting a message twice or skipping one. Sinks are idempotent: file sinks commit through Spark's
 sink log, ``foreachBatch`` sinks either upsert by key (replace, never add) or overwrite the folder
@@ -31,18 +34,23 @@ from pyspark.sql.streaming import DataStreamWriter
 from ..functions.zones import UTC
 from ..operators import geo, messages, windows
 from ..operators.encode import anomaly_line, daily_line
-from ..plans.store_jobs import stored_anomalies, stored_daily
-from ..schema import ANOMALY_COLUMNS, ANOMALY_KEY, DAILY_COLUMNS, DAILY_KEY, INCIDENT_COLUMNS, INCIDENT_SCHEMA
+from ..plans.store_jobs import EMBEDDED_DERBY_DRIVER, embedded_database_url, stored_anomalies, stored_daily
+from ..plans.topic_jobs import LOCAL_ZONE
+from ..schema import ANOMALY_COLUMNS, ANOMALY_KEY, ANOMALY_SCHEMA, DAILY_COLUMNS, DAILY_KEY, DAILY_SCHEMA, INCIDENT_COLUMNS, INCIDENT_SCHEMA
 from ..session import new_workspace, prepare
 from ..sinks.document_index import DocumentIndex
 from ..sinks.jdbc import JdbcKeyedTable
 from ..sinks.keyed_table import KeyedTable
-from ..sources.tables import ANOMALY_TABLE, DAILY_TABLE, MESSAGES, table_path
+from ..sources.tables import ANOMALY_TABLE, DAILY_TABLE, MESSAGES, read_table, table_path
 from ..sources.topic import stream_topic
 from . import queries
 
 DELAY_HOURS = 6  # watermark delay of the jobs for topics with several partitions
 QUARANTINE_SCHEMA = "partition int, offset bigint, reason string"
+FLUSH_INTERVAL = "200 milliseconds"  # how long finished results wait at most before they go to a database
+DECODED_SCHEMA = T.StructType(
+    [T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()), *INCIDENT_SCHEMA, T.StructField("reason", T.StringType())]
+)
 
 
 def stored_topic(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,16 +66,16 @@ def run_until_done(*writers: DataStreamWriter) -> None:
         query.awaitTermination()
 
 
-def run_then_stop(writer: DataStreamWriter, batches: int) -> int:
+def run_then_stop(writer: DataStreamWriter, batches: int, seconds: int = 1) -> int:
     """Run until ``batches`` micro-batches have finished, then stop between two batches.
 
     The stop waits for a moment when no batch is running, so a batch's sink
     (for instance a ``foreachBatch`` upsert) is never cut off halfway and left
-    running beside the resumed query, however long it takes. Batches start once a
-    second; a query whose batches take longer has no such moment until it has
+    running beside the resumed query, however long it takes. Batches start every
+    ``seconds``; a query whose batches take longer has no such moment until it has
     caught up. A failed query raises its error. Returns the last finished batch id.
     """
-    query = writer.trigger(processingTime="1 second").start()
+    query = writer.trigger(processingTime=f"{seconds} seconds").start()
     last = -1
     while True:
         if query.exception() is not None:
@@ -111,6 +119,21 @@ def _batch_sink(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint:
 # -- jobs on any stream of messages --------------------------------------------
 
 
+def decoding_job(topic: DataFrame, work: str) -> list[DataStreamWriter]:
+    """Decode every message once into the typed table ``work``/decoded, rejected ones with their reason."""
+    return [_file_sink(messages.classify_messages(topic), f"{work}/decoded", f"{work}/checkpoints/decoded")]
+
+
+def decoded_stream(spark: SparkSession, work: str) -> DataFrame:
+    """What ``decoding_job`` stores, as a stream; its first batch must have been stored."""
+    return prepare(spark).readStream.schema(DECODED_SCHEMA).parquet(f"{work}/decoded")
+
+
+def _classified(topic: DataFrame) -> DataFrame:
+    """Typed fields and reasons of a stream of messages, or of one that is decoded already."""
+    return topic if "reason" in topic.columns else messages.classify_messages(topic)
+
+
 def _quarantine(classified: DataFrame, work: str) -> DataStreamWriter:
     return _file_sink(quarantine_query(classified), f"{work}/quarantine", f"{work}/checkpoints/quarantine")
 
@@ -153,7 +176,7 @@ def daily_counts_job(
     Times are readings of the clock in ``zone``, in messages and in the table. ``work`` also holds the
     progress: the same folder resumes the job. With ``echo`` each row is printed as a console line.
     """
-    classified = messages.classify_messages(topic)
+    classified = _classified(topic)
     closed = queries.daily_counts_stream(messages.accepted_incidents(classified), zone, delay_seconds)
     return [
         _quarantine(classified, work),
@@ -165,7 +188,7 @@ def anomaly_job(
     topic: DataFrame, table: KeyedTable | JdbcKeyedTable, work: str, zone: str = UTC, delay_seconds: int = 0, echo: bool = True
 ) -> list[DataStreamWriter]:
     """Upsert closed 5-hour windows with more than 14 incidents into ``table``; else as ``daily_counts_job``."""
-    classified = messages.classify_messages(topic)
+    classified = _classified(topic)
     closed = queries.anomalies_stream(messages.accepted_incidents(classified), zone, delay_seconds)
     return [
         _quarantine(classified, work),
@@ -173,15 +196,27 @@ def anomaly_job(
     ]
 
 
+def results_database_job(
+    topic: DataFrame, daily: JdbcKeyedTable, found: JdbcKeyedTable, work: str, zone: str = LOCAL_ZONE, delay_seconds: int = 0
+) -> list[DataStreamWriter]:
+    """Upsert closed days and bursts into two database tables, with times as the clock in ``zone`` shows them.
+
+    The tables may hold rows already. New results go there within FLUSH_INTERVAL, if the database keeps up.
+    """
+    _, bursts = anomaly_job(topic, found, work, zone, delay_seconds, echo=False)  # the daily job's quarantine serves both
+    writers = [*daily_counts_job(topic, daily, work, zone, delay_seconds, echo=False), bursts]
+    return [writer.trigger(processingTime=FLUSH_INTERVAL) for writer in writers]
+
+
 def map_index_job(topic: DataFrame, index: DocumentIndex, work: str) -> list[DataStreamWriter]:
     """Write one map document per incident into ``index``, with an id from the message identity."""
-    accepted = messages.accepted_incidents(messages.classify_messages(topic))
+    accepted = messages.accepted_incidents(_classified(topic))
     return [_batch_sink(queries.location_documents_stream(accepted), index.write_batch, f"{work}/checkpoints/index")]
 
 
 def archive_job(topic: DataFrame, work: str) -> list[DataStreamWriter]:
     """Append typed incidents to ``work``/incidents, stored by event day, and rejects to ``work``/quarantine."""
-    classified = messages.classify_messages(topic)
+    classified = _classified(topic)
     archive = messages.accepted_incidents(classified).withColumn("event_day", F.to_date("occurred_at"))
     return [
         _quarantine(classified, work),
@@ -277,12 +312,13 @@ def topic_archive_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_three_outputs_job(spark: SparkSession, folder: str, echo: bool = False) -> DataFrame:
-    """One topic feeding the daily upsert, the anomaly upsert and the map index, each with its own progress.
+    """One topic, decoded once, feeding the daily upsert, the anomaly upsert and the map index, each with its own progress.
 
     Returns, per output, its name and how many rows it holds at the end.
     """
     work = new_workspace(spark, "streaming-three-outputs")
-    topic = stored_topic(spark, folder)
+    run_until_done(*decoding_job(stored_topic(spark, folder), work))
+    topic = decoded_stream(spark, work)
     daily, found = stored_daily(spark, folder, work), stored_anomalies(spark, folder, work)
     index = DocumentIndex(spark, f"{work}/{geo.MAP_INDEX}", geo.MAP_INDEX)
     _, anomalies = anomaly_job(topic, found, work, echo=echo)  # the daily job's quarantine serves both
@@ -297,3 +333,28 @@ def streaming_three_outputs_job(spark: SparkSession, folder: str, echo: bool = F
         .unionByName(summary(geo.MAP_INDEX, index.read()))
         .unionByName(summary("quarantine", spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{work}/quarantine")))
     )
+
+
+def stream_results_database_job(spark: SparkSession, folder: str, url: str | None = None, driver: str | None = None) -> DataFrame:
+    """Bring the daily and the anomaly table of a database up to date from the topic, in local time.
+
+    Both tables are created with the stored rows first. Without ``url`` an embedded database serves, which only
+    this session's process can see. Returns both tables' rows with the table they are from.
+    """
+    work = new_workspace(spark, "results-database")
+    topic = stored_topic(spark, folder)
+    if url is None:
+        url, driver = embedded_database_url(spark, "results-database"), EMBEDDED_DERBY_DRIVER
+    tables = {}
+    for name, key, schema in ((DAILY_TABLE, DAILY_KEY, DAILY_SCHEMA), (ANOMALY_TABLE, ANOMALY_KEY, ANOMALY_SCHEMA)):
+        tables[name] = JdbcKeyedTable(spark, url, name.upper(), key, schema, driver=driver, text_type="VARCHAR(255)").create()
+        tables[name].upsert(read_table(spark, folder, name))
+    run_until_done(*decoding_job(topic, work))
+    run_until_done(*results_database_job(decoded_stream(spark, work), *tables.values(), work))
+    columns = ("total_crimes", "domestic_crimes", "primary_type", "district", "window_start", "window_end")
+    missing = {"primary_type": F.lit(""), "domestic_crimes": F.lit(None).cast("int")}
+    daily, found = (
+        table.read().select(F.lit(name).alias("result_table"), *[c if c in table.schema.names else missing[c].alias(c) for c in columns])
+        for name, table in tables.items()
+    )
+    return daily.unionByName(found)

@@ -22,6 +22,8 @@ def _cell(v):
         v = v.to_pydatetime()
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if type(v) is dt.date:
+        v = dt.datetime(v.year, v.month, v.day)
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         v = v.tolist()
     if isinstance(v, list):

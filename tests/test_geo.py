@@ -51,3 +51,16 @@ def test_map_cells_floor_negative_coordinates(spark):
     got = sorted(tuple(r) for r in geo.map_cells(df).collect())
     assert got == [(4199, -8701, 2)]
     assert geo.map_cells(df).where(F.col("total_crimes") > 0).count() == 1
+
+
+def test_pages_found_one_by_one_join_up(spark):
+    ids = [f"{letter}{i}" for letter in "aBé" for i in range(11)]
+    docs = spark.createDataFrame([(doc_id, name, f"{name} {doc_id}") for doc_id in ids for name in ("one", "two")], "doc_id string, index_name string, source string")
+    seen, last = [], None
+    while page := geo.page_after(docs, "two", last).collect():
+        assert len(page) == min(10, len(ids) - len(seen))
+        seen += [row.doc_id for row in page]
+        last = seen[-1]
+    assert seen == sorted(ids)
+    found = geo.index_pages(docs).where("index_name = 'two'").orderBy("page", "position").collect()
+    assert [(row.page, row.position, row.doc_id) for row in found] == [(i // 10 + 1, i % 10 + 1, doc_id) for i, doc_id in enumerate(seen)]

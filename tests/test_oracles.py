@@ -11,6 +11,8 @@ from incidentflow.plans import csv_jobs, index_jobs, oracles, store_jobs, topic_
 from .helpers import assert_same_rows, duckdb_rows, spark_rows
 
 JOBS = {
+    "monthly_report": csv_jobs.monthly_report,
+    "index_pages": index_jobs.index_pages,
     "decode_json": topic_jobs.decode_json,
     "daily_district_counts": topic_jobs.daily_district_counts,
     "daily_totals": topic_jobs.daily_totals,

@@ -74,7 +74,7 @@ def test_database_upsert_twice_equals_once(spark):
     from incidentflow.sinks.jdbc import JdbcKeyedTable
 
     schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.IntegerType())])
-    table = JdbcKeyedTable(spark, embedded_database_url(spark, "tests-db"), "T", ["k"], schema, driver=EMBEDDED_DERBY_DRIVER, batch_rows=1)
+    table = JdbcKeyedTable(spark, embedded_database_url(spark, "tests-db"), "T", ["k"], schema, driver=EMBEDDED_DERBY_DRIVER, batch_rows=1, text_type="VARCHAR(90)")
     table.create()
     table.upsert(spark.createDataFrame([("A", 5)], schema))
     new = spark.createDataFrame([("A", 7), ("B", 1)], schema)
@@ -83,6 +83,30 @@ def test_database_upsert_twice_equals_once(spark):
     assert sorted(tuple(r) for r in table.read().collect()) == [("A", 7), ("B", 1)]
 
 
+def test_a_failed_batch_alone_is_sent_again(spark, monkeypatch):
+    from pyspark.sql import types as T
+
+    from incidentflow.plans.store_jobs import EMBEDDED_DERBY_DRIVER, embedded_database_url
+    from incidentflow.sinks import jdbc
+
+    schema = T.StructType([T.StructField("k", T.IntegerType()), T.StructField("t", T.StringType())])
+    url = embedded_database_url(spark, "tests-db")
+    table = jdbc.JdbcKeyedTable(spark, url, "R", ["k"], schema, driver=EMBEDDED_DERBY_DRIVER, batch_rows=10, text_type="VARCHAR(20)").create()
+    table.execute("ALTER TABLE R ALTER COLUMN \"t\" SET DATA TYPE VARCHAR(90)")
+    # One text is too long for the staging table, until its column is widened in the pause after the first attempt.
+    finished = []
+
+    def widen(_):
+        finished.append(len(table._finished()))
+        table.execute("ALTER TABLE R_STAGE ALTER COLUMN \"t\" SET DATA TYPE VARCHAR(90)")
+
+    monkeypatch.setattr(jdbc, "sleep", widen)
+    rows = [(i, "x" * (50 if i == 399 else 5)) for i in range(400)]
+    sent = table.upsert(spark.createDataFrame(rows, schema).coalesce(1))
+    assert sent == [40, 40 - finished[0]] and 0 < finished[0] < 40
+    assert sorted(map(tuple, table.read().collect())) == rows
+
+
 def test_upsert_statement_for_postgresql(spark):
     from incidentflow.schema import DAILY_KEY, DAILY_SCHEMA
     from incidentflow.sinks.jdbc import JdbcKeyedTable

@@ -16,7 +16,7 @@ from incidentflow.session import checkpoint_root
 from incidentflow.plans import topic_jobs
 from incidentflow.sinks.keyed_table import KeyedTable
 from incidentflow.sources.topic import stream_topic
-from incidentflow.streaming import jobs, queries
+from incidentflow.streaming import jobs, late, queries
 
 D = dt.datetime
 
@@ -133,7 +133,7 @@ def test_restart_gives_the_uninterrupted_table(spark):
         topic = stream_topic(spark, f"{folder}/topic", max_per_trigger=1)
         if stop_after:
             _, counts = jobs.daily_counts_job(topic, table, f"{folder}/{name}", echo=False)
-            assert jobs.run_then_stop(counts, stop_after) + 1 < len(events)
+            assert jobs.run_then_stop(counts, stop_after, seconds=8) + 1 < len(events)
             assert table.read().count() < 3
         jobs.run_until_done(*jobs.daily_counts_job(topic, table, f"{folder}/{name}", echo=False))
         tables.append(sorted((r.window_start.day, r.total_crimes) for r in table.read().collect()))
@@ -242,3 +242,46 @@ def test_the_scan_gives_every_message(spark, small):
         except UnicodeDecodeError:
             expected[row.partition, row.offset] = None
     assert found == expected
+
+
+def test_dropped_rows_are_reported(spark):
+    """The fourth event comes when its day has closed; the third is of an open day."""
+    dropped = late.DroppedRows()
+    spark.streams.addListener(dropped)
+    folder = one_event_per_batch(spark, [day(8, 10), day(9, 0), day(9, 1), day(8, 23), day(10, 0)])
+    accepted = messages.accepted_incidents(messages.classify_messages(stream_topic(spark, f"{folder}/topic", max_per_trigger=1)))
+    counts = queries.daily_counts_stream(accepted).writeStream.queryName("daily").format("noop")
+    jobs.run_until_done(counts.option("checkpointLocation", f"{folder}/ck"))
+    for _ in range(100):  # progress is reported aside
+        if dropped.rows["daily"]:
+            break
+        time.sleep(0.1)
+    spark.streams.removeListener(dropped)
+    assert dropped.rows == {"daily": 1}
+
+
+def test_chained_streams_resume(spark):
+    """Each message is decoded once; a second run takes up what has arrived since the first."""
+    folder = one_event_per_batch(spark, [day(8, 10), day(8, 20), day(9, 1)])
+    table = KeyedTable(spark, f"{folder}/table", DAILY_KEY, DAILY_COLUMNS).create(spark.createDataFrame([], DAILY_SCHEMA))
+    for expected in ([(8, 2)], [(8, 2), (9, 2)]):
+        jobs.run_until_done(*jobs.decoding_job(stream_topic(spark, f"{folder}/topic"), folder))
+        jobs.run_until_done(*jobs.daily_counts_job(jobs.decoded_stream(spark, folder), table, folder, echo=False))
+        assert sorted((r.window_start.day, r.total_crimes) for r in table.read().collect()) == expected
+        later = [message(10, day(9, 2)), message(11, day(10, 0))]
+        spark.createDataFrame(later, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/topic")
+
+
+def test_results_in_a_database(spark, small):
+    """Local windows of the topic replace stored rows with the same key; all other stored rows stay."""
+    found = jobs.stream_results_database_job(spark, small).cache()
+    key = ("result_table", "primary_type", "district", "window_start")
+    assert found.count() == found.select(*key).distinct().count()
+    daily = found.where("result_table = 'crime_per_district_day'")
+    stored = spark.read.parquet(f"{small}/crime_per_district_day.parquet")
+    full = topic_jobs.window_bounds(spark, small).withColumnRenamed("total_crimes", "most")
+    emitted = daily.join(full, ["district", "window_start", "window_end"])
+    assert emitted.count() > 100 and emitted.where("total_crimes > most").count() == 0
+    untouched = stored.join(full, ["district", "window_start"], "left_anti")
+    assert untouched.count() > 0 and untouched.select(*DAILY_COLUMNS).exceptAll(daily.select(*DAILY_COLUMNS)).count() == 0
+    assert daily.join(stored, ["district", "window_start"], "left_anti").join(full, ["district", "window_start"], "left_anti").count() == 0
