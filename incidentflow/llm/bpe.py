@@ -27,7 +27,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: The end of a letter or digit run: no match of the split pattern goes on beyond it.
 _RUN_END = regex.compile(r"\p{L}(?=\P{L})|\p{N}(?=\P{N})")
 
-PART_CHARS = 16_384
+#: Characters of the parts that are encoded at once; all but short texts are halved and joined.
+PART_CHARS = 1024
 
 
 class ByteBpe:
