@@ -41,6 +41,7 @@ from ..session import new_workspace, prepare
 from ..sinks.document_index import DocumentIndex
 from ..sinks.jdbc import JdbcKeyedTable
 from ..sinks.keyed_table import KeyedTable
+from ..sinks.search import Post, deliver
 from ..sources.tables import ANOMALY_TABLE, DAILY_TABLE, MESSAGES, read_table, table_path
 from ..sources.topic import stream_topic
 from . import queries
@@ -214,6 +215,21 @@ def map_index_job(topic: DataFrame, index: DocumentIndex, work: str) -> list[Dat
     return [_batch_sink(queries.location_documents_stream(accepted), index.write_batch, f"{work}/checkpoints/index")]
 
 
+def search_delivery_job(topic: DataFrame, post: Post, work: str) -> list[DataStreamWriter]:
+    """Send one map document per incident to the geo-typed index of a search server.
+
+    ``post`` reaches the server (see ``sinks.search.server``). What became of each document, with the reason if
+    the server refused it, goes to ``work``/deliveries; rejected messages go to ``work``/quarantine.
+    """
+    classified = _classified(topic)
+
+    def send(batch: DataFrame, batch_id: int) -> None:
+        deliver(batch, geo.GEO_INDEX, post).write.mode("overwrite").parquet(f"{work}/deliveries/batch={batch_id}")
+
+    documents = queries.location_documents_stream(messages.accepted_incidents(classified))
+    return [_quarantine(classified, work), _batch_sink(documents, send, f"{work}/checkpoints/deliveries")]
+
+
 def archive_job(topic: DataFrame, work: str) -> list[DataStreamWriter]:
     """Append typed incidents to ``work``/incidents, stored by event day, and rejects to ``work``/quarantine."""
     classified = _classified(topic)
