@@ -1,7 +1,7 @@
 """Secrets in texts: fixed formats, and literals assigned to names that promise a secret.
 
-Besides three fixed formats, each text is read as source code or configuration: names, separators
-and literals become name-literal pairs, a name that is assigned another name takes over its literal,
+Besides three fixed formats, each text is read as source code or configuration: assignments, arguments,
+macros and elements become name-literal pairs, a name that is assigned another name takes over its literal,
 and a literal is reported if one of the names it reaches is sensitive and it looks like a real value.
 """
 
@@ -35,18 +35,37 @@ LEAST_SCORE = 5
 #: A declared type and the equals sign after it, as in `: str =`, `: Optional[str] =` or `: str | None =`.
 _TYPED = r"""(?::[\x20\t]*+(?:[&*]*+[A-Za-z_.]++(?:\[[^\n=]{0,60}?\]|<[^\n=]{0,60}?>)?\??(?:[\x20\t]*+\|[\x20\t]*+)?)++(?:[\x20\t]++=(?!=)|=(?=["'])))"""
 
+#: A string in quotes of any kind, with escapes, and with the letters that some languages put before it.
+_STRING = (
+    r"""(?:[fFrRbBuU]{1,2}(?=["']))?(?:\"{3}(?:[^"\\]|\\.|"(?!""))*+"{3}|'{3}(?:[^'\\]|\\.|'(?!''))*+'{3}"""
+    r"""|"(?:[^"\\\n]|\\.)*+"|'(?:[^'\\\n]|\\.)*+'|`[^`\n]*+`)"""
+)
+_QUOTES = re.compile(r"""[fFrRbBuU]*("{3}|'{3}|["'`])""")
+_WORD = r"[A-Za-z_][\w.-]*+"
+
+#: A name, what assigns to it, and a string (maybe joined to a name before it) or a bare value.
 _ASSIGNMENT = re.compile(
-    rf"""(?<![\w.-])([A-Za-z_][\w.-]*+)["']?\]?[\x20\t]*+(?:{_TYPED}|:=|=>|=(?!=)|:(?!:))[\x20\t]*+"""
-    r"""(?:"([^"\n]*+)"|'([^'\n]*+)'|([^\s"',;(){}\[\]]++))""",
-    re.ASCII,
+    rf"""(?<![\w.-])({_WORD})["']?\]?[\x20\t]*+(?:{_TYPED}|:=|=>|=(?!=)|:(?!:))[\x20\t]*+"""
+    rf"""(?:(?:[\w.]++[\x20\t]*+\+[\x20\t]*+)?({_STRING})|([^\s"',;(){{}}\[\]]++))""",
+    re.ASCII | re.DOTALL,
 )
+#: Names in a row with as many strings; a quoted name with its value as the next argument; a macro; an element.
+_SEVERAL = re.compile(rf"(?<![\w.,-])(?<!,[\x20\t])({_WORD}(?:,[\x20\t]?{_WORD})++)[\x20\t]*+=[\x20\t]*+({_STRING}(?:,[\x20\t]*+{_STRING})++)", re.ASCII | re.DOTALL)
+_ARGUMENT = re.compile(rf"""["']({_WORD})["'],[\x20\t]*+({_STRING})""", re.ASCII | re.DOTALL)
+_MACRO = re.compile(rf"#[\x20\t]*+define[\x20\t]++({_WORD})[\x20\t]++({_STRING})", re.ASCII | re.DOTALL)
+_ELEMENT = re.compile(rf"<({_WORD})>([^<>\s]++)</\1>", re.ASCII)
 _NAME = re.compile(r"[A-Za-z_][\w.-]*", re.ASCII)
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
 def name_score(name: str) -> int:
     """How strongly a name promises a secret, from its parts (snake, dotted or camel case)."""
-    return min(4, sum(SENSITIVE.get(part.lower(), 0) for part in set(_NAME_PARTS.findall(name))))
+    return min(4, sum(map(_part_score, {part.lower() for part in _NAME_PARTS.findall(name)})))
+
+
+def _part_score(part: str) -> int:
+    """The score of a word, or of a telling word that others are written together with, as in DBPWD."""
+    return SENSITIVE.get(part) or max((score for word, score in SENSITIVE.items() if score == 3 and part.endswith(word)), default=0)
 
 
 def literal_score(value: str) -> int:
@@ -57,18 +76,37 @@ def literal_score(value: str) -> int:
     return min(4, classes + (len(value) >= 16) + (len(set(value)) >= 10)) if classes > 1 else 0
 
 
+def _inside(text: str, start: int, end: int) -> tuple[int, int]:
+    """Where a string's content lies, without its quotes."""
+    quotes = _QUOTES.match(text, start, end)
+    return (quotes.end(), end - len(quotes[1])) if quotes else (start, end)
+
+
+def name_literal_pairs(text: str) -> list[tuple[int, str, tuple[int, int]]]:
+    """Every place where a name gets a literal or another name: the place, the name and the value's span, in text order."""
+    found = {match.start(1): (match[1], _inside(text, *match.span(match.lastindex))) for match in _ASSIGNMENT.finditer(text)}
+    for mark, pattern in (('",', _ARGUMENT), ("',", _ARGUMENT), ("define", _MACRO), ("</", _ELEMENT)):
+        if mark in text:
+            found |= {match.start(1): (match[1], _inside(text, *match.span(2))) for match in pattern.finditer(text)}
+    for match in _SEVERAL.finditer(text) if "," in text and "=" in text else ():
+        values = re.finditer(_STRING, match[2], re.DOTALL)
+        for name, value in zip(re.finditer(_WORD, match[1], re.ASCII), values):
+            begin = match.start(2)
+            found[match.start(1) + name.start()] = (name[0], _inside(text, begin + value.start(), begin + value.end()))
+    return [(place, *found[place]) for place in sorted(found)]
+
+
 def assigned_secrets(text: str) -> list[tuple[int, int]]:
     """Spans of literals that reach a sensitive name, directly or through other names."""
     reached: dict[str, tuple[int, int]] = {}
     found = set()
-    for match in _ASSIGNMENT.finditer(text):
-        name, kind = match[1], match.lastindex
-        value, span = match[kind], match.span(kind)
-        if kind == 4 and _NAME.fullmatch(value) and value in reached:
+    for _, name, span in name_literal_pairs(text):
+        value = text[slice(*span)]
+        if value in reached and _NAME.fullmatch(value) and text[span[0] - 1] not in "\"'`":
             span = reached[value]
         reached[name] = span
         promise = name_score(name)
-        if promise >= 2 and promise + literal_score(text[slice(*span)]) >= LEAST_SCORE and literal_score(text[slice(*span)]):
+        if promise >= 2 and (score := literal_score(text[slice(*span)])) and promise + score >= LEAST_SCORE:
             found.add(span)
     return sorted(found)
 
@@ -81,7 +119,7 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
         for match in pattern.finditer(text)
         if len(match[group]) >= least
     ]
-    if "=" in text or ":" in text:
+    if any(mark in text for mark in ("=", ":", "</", "define", '",', "',")):
         known = [span for span in spans]
         spans += [(start, end, len(FORMATS)) for start, end in assigned_secrets(text) if not any(a <= start and end <= b for a, b, _ in known)]
     return sorted(spans, key=lambda span: (span[0], span[2]))

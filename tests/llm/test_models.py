@@ -126,8 +126,20 @@ SECRETS = [
     ('password: str | None="Xk29-fjQ.pw81"', ["literal:22:35"]),
     ("user: name, dbPwd = 'Xk29-fjQ.pw81'", ["literal:21:34"]),
     ("dbPwd = '${FROM_ENVIRONMENT}'\nnote: see below\ncolour = 'Xk29-fjQ.pw81'", []),
+    (r'password = "Xk29-\"fjQ.pw81"', ["literal:12:27"]),
+    ('dbPwd = """Xk29-fjQ.pw81"""', ["literal:11:24"]),
+    ('dbPwd = base + "Xk29-fjQ.pw81"', ["literal:16:29"]),
+    ('get("db.password", "Xk29-fjQ.pw81")', ["literal:20:33"]),
+    ('dbPwd = f"Xk29-fjQ.pw81"', ["literal:10:23"]),
+    ('#define DB_PASSWORD "Xk29-fjQ.pw81"', ["literal:21:34"]),
+    ("<password>Xk29-fjQ.pw81</password>", ["literal:10:23"]),
+    ('user, pwd = "x", "Xk29-fjQ.pw81"', ["literal:18:31"]),
+    ("DBPWD=Xk29-fjQ.pw81", ["literal:6:19"]),
+    ("dbPwd := `Xk29-fjQ.pw81`", ["literal:10:23"]),
+    ('<colour>Xk29-fjQ.pw81</colour>, get("size", "Xk29-fjQ.pw81")', []),
     (None, []),
     ("", []),
+    ("a, " * 50_000 + "a,  " * 50_000 + "'x', " * 50_000 + 'a="' * 50_000, []),
     ("=" * 5000 + "a" * 50_000, ["hex:5000:55000"]),
 ]
 
