@@ -186,7 +186,8 @@ def test_map_index_has_one_document_per_message(spark, small):
 
 @pytest.mark.parametrize("job, delay", [(jobs.stream_anomalies, 0), (jobs.stream_anomalies_delayed, 6)])
 def test_stream_anomalies_within_bounds(spark, medium, job, delay):
-    """Emitted bursts are closed under the delayed watermark, unique, and never above the full count."""
+    """Emitted bursts are closed under the delayed watermark, unique, and never above the full count; a closed window
+    with more than 14 incidents in time for it is among them."""
     from incidentflow.plans import topic_jobs
 
     rows = job(spark, medium).collect()
@@ -198,6 +199,15 @@ def test_stream_anomalies_within_bounds(spark, medium, job, delay):
     for r, key in zip(rows, keys):
         assert 14 < r["total_crimes"] <= full[key]
         assert r["window_end"] + dt.timedelta(hours=delay) <= horizon
+    topic = topic_jobs.topic(spark, medium).withColumnRenamed("timestamp", "arrived_at")
+    accepted = messages.accepted_incidents(messages.classify_messages(topic, carry=("arrived_at",)))
+    seen = ordering.running_max_before(accepted, ["arrived_at", "partition", "offset"], "occurred_at", "seen").where("district IS NOT NULL")
+    windowed = seen.withColumn("w", F.window("occurred_at", "5 hours", "30 minutes"))
+    closes = F.col("w.end") + F.expr(f"INTERVAL {delay} HOURS")
+    in_time = windowed.where((closes <= F.lit(horizon)) & F.coalesce(F.col("seen") < closes, F.lit(True)))
+    least = in_time.groupBy("primary_type", "district", F.col("w.start").alias("start")).count().where("count > 14").collect()
+    emitted = {key: r["total_crimes"] for r, key in zip(rows, keys)}
+    assert least and all(emitted.get((r["primary_type"], r["district"], r["start"]), 0) >= r["count"] for r in least)
 
 
 def test_district_less_messages_advance_the_watermark(spark):
