@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.formatting import json_double, json_object
 from ..functions.parsing import json_value, whole_json
+from ..session import checkpoint_root
 from .ordering import number_rows
 
 CELLS_PER_DEGREE = 100
 MAP_INDEX = "location"
 GEO_INDEX = "locationv2"
 PAGE_SIZE = 10
+HOTSPOT_LEVEL = 2.576  # standard deviations that chance exceeds once in a hundred times, to either side
 
 
 def project_location(incidents: DataFrame) -> DataFrame:
@@ -106,3 +110,30 @@ def map_cells(points: DataFrame, lat: str = "latitude", lon: str = "longitude",
         F.floor(F.col(lat) * per_degree).cast("bigint").alias("lat_cell"),
         F.floor(F.col(lon) * per_degree).cast("bigint").alias("lon_cell"),
     ).agg(F.count(F.lit(1)).alias("total_crimes"))
+
+
+def map_hotspots(cells: DataFrame, level: float = HOTSPOT_LEVEL) -> DataFrame:
+    """Cells of ``map_cells`` around which incidents lie closer together than chance explains.
+
+    Columns: lat_cell, lon_cell, total_crimes, local_crimes (of the cell and the listed ones of the 8 around it) and
+    score, the Getis-Ord statistic: how many standard deviations local_crimes lies above what as many cells picked
+    at random would hold. Only scores above ``level`` are returned. Cells are not joined across the 180th meridian.
+    """
+    checkpoint_root(cells.sparkSession)
+    cells = cells.checkpoint()
+    count = F.col("total_crimes").cast("decimal(19,0)")
+    n, total, squares = cells.agg(F.count(F.lit(1)), F.sum(count), F.sum(count * count)).first()
+    # Whole numbers up to here, so the spread is the same however the cells are dealt over tasks.
+    n, total, squares = int(n), int(total or 0), int(squares or 0)
+    mean, spread = total / max(n, 1), math.sqrt(n * squares - total * total) / max(n, 1)
+    steps = F.array(*[F.struct(F.lit(a).alias("lat"), F.lit(b).alias("lon")) for a in (-1, 0, 1) for b in (-1, 0, 1)])
+    own = (F.col("step.lat") == 0) & (F.col("step.lon") == 0)
+    near = (
+        cells.withColumn("step", F.explode(steps))
+        .groupBy((F.col("lat_cell") + F.col("step.lat")).alias("lat_cell"), (F.col("lon_cell") + F.col("step.lon")).alias("lon_cell"))
+        .agg(F.max(F.when(own, F.col("total_crimes"))).alias("total_crimes"), F.sum("total_crimes").alias("local_crimes"), F.count(F.lit(1)).alias("k"))
+        .where(F.col("total_crimes").isNotNull())
+    )
+    chance = F.lit(spread) * F.sqrt((n * F.col("k") - F.col("k") * F.col("k")) / F.lit(max(n - 1, 1)))
+    scored = near.where(chance > 0).withColumn("score", (F.col("local_crimes") - F.lit(mean) * F.col("k")) / chance)
+    return scored.where(F.col("score") > level).drop("k")

@@ -137,12 +137,22 @@ def topic_publish(spark: SparkSession, folder: str) -> DataFrame:
     return read_published(spark, target)
 
 
+def publish_export(lines: DataFrame, work: str) -> None:
+    """Publish the valid records of export files, given as lines, to the topic ``work``/topic in time order.
+
+    Rejected records stay in ``work``/classified with their reasons, typed ones in ``work``/incidents. Each
+    message's offset is its number less one, as a broker with one partition would have it.
+    """
+    typed, _ = load_validated(csv_export.csv_scan(lines), work)
+    keyed = keyed_messages(typed.select(*[f.column for f in FIELDS]))
+    place = {"partition": F.lit(0), "offset": F.col("key").cast("long") - 1, "timestamp": F.current_timestamp()}
+    publish_messages(keyed.withColumns(place), f"{work}/topic")
+
+
 def csv_export_to_topic(spark: SparkSession, folder: str) -> DataFrame:
     """The ingest job: export files -> records -> validation (rejects aside) -> numbering -> JSON -> topic."""
     work = new_workspace(spark, "csv-export-to-topic")
-    scanned = csv_export.csv_scan(export_lines(spark, folder))
-    typed, _ = load_validated(scanned, work)
-    publish_messages(keyed_messages(typed.select(*[f.column for f in FIELDS])), f"{work}/topic")
+    publish_export(export_lines(spark, folder), work)
     return read_published(spark, f"{work}/topic")
 
 

@@ -138,6 +138,18 @@ GROUP BY lat_cell, lon_cell
 """
 )
 
+MAP_HOTSPOTS_SQL = f"""
+WITH cells AS ({MAP_CELLS_SQL}), overall AS (
+  SELECT count(*) AS n, avg(total_crimes) AS m, stddev_pop(total_crimes) AS s FROM cells
+), near AS (
+  SELECT c.lat_cell, c.lon_cell, c.total_crimes, sum(o.total_crimes)::BIGINT AS local_crimes, count(*) AS k
+  FROM cells c JOIN cells o ON abs(c.lat_cell - o.lat_cell) <= 1 AND abs(c.lon_cell - o.lon_cell) <= 1
+  GROUP BY ALL
+)
+SELECT lat_cell, lon_cell, total_crimes, local_crimes, round((local_crimes - m * k) / (s * sqrt((n * k - k * k) / (n - 1))), 9) AS score
+FROM near, overall WHERE s > 0 AND n > k AND (local_crimes - m * k) / (s * sqrt((n * k - k * k) / (n - 1))) > 2.576
+"""
+
 PROJECT_LOCATION_SQL = _with_incidents('SELECT "partition", "offset", latitude AS lat, longitude AS lon FROM incidents')
 
 LATE_ROWS_SQL = _with_incidents(
@@ -154,6 +166,18 @@ WHERE time_bucket(INTERVAL 1 DAY, occurred_at) + INTERVAL 1 DAY <= seen
 """
 )
 
+# Closed days with the incidents that came after they had closed.
+CORRECTED_DAYS_SQL = f"""
+WITH late AS (
+  SELECT i.district, time_bucket(INTERVAL 1 DAY, i.occurred_at) AS window_start, count(*)::INT AS late_crimes,
+    max(timezone('UTC', m."timestamp")) AS last_late_at
+  FROM ({LATE_ROWS_SQL}) JOIN ({DECODED_MESSAGES_SQL}) i USING ("partition", "offset") JOIN crime_messages m USING ("partition", "offset")
+  WHERE i.district IS NOT NULL GROUP BY ALL
+)
+SELECT c.*, coalesce(late_crimes, 0) AS late_crimes, last_late_at
+FROM ({CLOSED_WINDOWS_SQL}) c LEFT JOIN late USING (district, window_start)
+"""
+
 # The geo-typed points of the map indexes.
 GEO_POINTS_SQL = r"""
 SELECT doc_id, index_name, lat, lon FROM (

@@ -141,6 +141,11 @@ def map_cells(spark: SparkSession, folder: str) -> DataFrame:
     return geo.map_cells(incidents(spark, folder))
 
 
+def map_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """Map cells in whose surroundings incidents lie closer together than chance explains."""
+    return geo.map_hotspots(map_cells(spark, folder))
+
+
 def daily_console_lines(spark: SparkSession, folder: str) -> DataFrame:
     return daily_line(windows.daily_district_counts(incidents(spark, folder)))
 

@@ -73,8 +73,11 @@ def publish_messages(
 
     With Kafka delivery is at least once: a retried task sends its rows again. On
     the file transport the write is one committed job, so a retry leaves no duplicate.
+    There, a message's partition, offset and timestamp, which a broker would assign, are
+    taken from the columns of these names, if there are any.
     """
-    out = messages.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
+    place = [] if bootstrap_servers else [name for name in ("partition", "offset", "timestamp") if name in messages.columns]
+    out = messages.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"), *place)
     if bootstrap_servers:
         (
             out.write.format("kafka")

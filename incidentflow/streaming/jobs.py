@@ -113,7 +113,7 @@ def _file_sink(df: DataFrame, path: str, checkpoint: str, mode: str = "append",
     return writer
 
 
-def _batch_sink(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append") -> DataStreamWriter:
+def batch_sink(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append") -> DataStreamWriter:
     return df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(fn)
 
 
@@ -135,7 +135,7 @@ def _classified(topic: DataFrame) -> DataFrame:
     return topic if "reason" in topic.columns else messages.classify_messages(topic)
 
 
-def _quarantine(classified: DataFrame, work: str) -> DataStreamWriter:
+def quarantine_job(classified: DataFrame, work: str) -> DataStreamWriter:
     return _file_sink(quarantine_query(classified), f"{work}/quarantine", f"{work}/checkpoints/quarantine")
 
 
@@ -166,7 +166,7 @@ def _upserts(
                 echo_lines(lines(rows))
         rows.unpersist()
 
-    return _batch_sink(closed, upsert, checkpoint)
+    return batch_sink(closed, upsert, checkpoint)
 
 
 def daily_counts_job(
@@ -180,7 +180,7 @@ def daily_counts_job(
     classified = _classified(topic)
     closed = queries.daily_counts_stream(messages.accepted_incidents(classified), zone, delay_seconds)
     return [
-        _quarantine(classified, work),
+        quarantine_job(classified, work),
         _upserts(closed, table, DAILY_KEY, f"{work}/checkpoints/daily", zone, daily_line if echo else None),
     ]
 
@@ -192,7 +192,7 @@ def anomaly_job(
     classified = _classified(topic)
     closed = queries.anomalies_stream(messages.accepted_incidents(classified), zone, delay_seconds)
     return [
-        _quarantine(classified, work),
+        quarantine_job(classified, work),
         _upserts(closed, table, ANOMALY_KEY, f"{work}/checkpoints/anomalies", zone, anomaly_line if echo else None),
     ]
 
@@ -212,7 +212,7 @@ def results_database_job(
 def map_index_job(topic: DataFrame, index: DocumentIndex, work: str) -> list[DataStreamWriter]:
     """Write one map document per incident into ``index``, with an id from the message identity."""
     accepted = messages.accepted_incidents(_classified(topic))
-    return [_batch_sink(queries.location_documents_stream(accepted), index.write_batch, f"{work}/checkpoints/index")]
+    return [batch_sink(queries.location_documents_stream(accepted), index.write_batch, f"{work}/checkpoints/index")]
 
 
 def search_delivery_job(topic: DataFrame, post: Post, work: str) -> list[DataStreamWriter]:
@@ -227,7 +227,7 @@ def search_delivery_job(topic: DataFrame, post: Post, work: str) -> list[DataStr
         deliver(batch, geo.GEO_INDEX, post).write.mode("overwrite").parquet(f"{work}/deliveries/batch={batch_id}")
 
     documents = queries.location_documents_stream(messages.accepted_incidents(classified))
-    return [_quarantine(classified, work), _batch_sink(documents, send, f"{work}/checkpoints/deliveries")]
+    return [quarantine_job(classified, work), batch_sink(documents, send, f"{work}/checkpoints/deliveries")]
 
 
 def archive_job(topic: DataFrame, work: str) -> list[DataStreamWriter]:
@@ -235,7 +235,7 @@ def archive_job(topic: DataFrame, work: str) -> list[DataStreamWriter]:
     classified = _classified(topic)
     archive = messages.accepted_incidents(classified).withColumn("event_day", F.to_date("occurred_at"))
     return [
-        _quarantine(classified, work),
+        quarantine_job(classified, work),
         _file_sink(archive, f"{work}/incidents", f"{work}/checkpoints/incidents", partition_by=["event_day"]),
     ]
 
@@ -246,6 +246,17 @@ def read_archive(spark: SparkSession, work: str) -> DataFrame:
     return spark.read.schema(T.StructType([*schema, *INCIDENT_SCHEMA])).parquet(f"{work}/incidents").select("partition", "offset", *INCIDENT_COLUMNS)
 
 
+def both_results(daily: DataFrame, found: DataFrame) -> DataFrame:
+    """The rows of a daily and an anomaly table together, with the table that each is from in ``result_table``."""
+    columns = ("total_crimes", "domestic_crimes", "primary_type", "district", "window_start", "window_end")
+    missing = {"primary_type": F.lit(""), "domestic_crimes": F.lit(None).cast("int")}
+    rows = [
+        table.select(F.lit(name).alias("result_table"), *[c if c in table.columns else missing[c].alias(c) for c in columns])
+        for name, table in ((DAILY_TABLE, daily), (ANOMALY_TABLE, found))
+    ]
+    return rows[0].unionByName(rows[1])
+
+
 # -- the same on a stored topic table ------------------------------------------
 
 
@@ -291,7 +302,7 @@ def stream_map_cells(spark: SparkSession, folder: str) -> DataFrame:
     cells = KeyedTable(spark, f"{work}/map_cells", ["lat_cell", "lon_cell"], ["lat_cell", "lon_cell", "total_crimes"])
     cells.create(spark.createDataFrame([], "lat_cell bigint, lon_cell bigint, total_crimes bigint"))
     run_until_done(
-        _batch_sink(queries.map_cells_stream(accepted), lambda b, _: cells.upsert(b), f"{work}/checkpoints/cells", "update")
+        batch_sink(queries.map_cells_stream(accepted), lambda b, _: cells.upsert(b), f"{work}/checkpoints/cells", "update")
     )
     return cells.read()
 
@@ -367,10 +378,4 @@ def stream_results_database_job(spark: SparkSession, folder: str, url: str | Non
         tables[name].upsert(read_table(spark, folder, name))
     run_until_done(*decoding_job(topic, work))
     run_until_done(*results_database_job(decoded_stream(spark, work), *tables.values(), work))
-    columns = ("total_crimes", "domestic_crimes", "primary_type", "district", "window_start", "window_end")
-    missing = {"primary_type": F.lit(""), "domestic_crimes": F.lit(None).cast("int")}
-    daily, found = (
-        table.read().select(F.lit(name).alias("result_table"), *[c if c in table.schema.names else missing[c].alias(c) for c in columns])
-        for name, table in tables.items()
-    )
-    return daily.unionByName(found)
+    return both_results(tables[DAILY_TABLE].read(), tables[ANOMALY_TABLE].read())

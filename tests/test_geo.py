@@ -7,6 +7,9 @@ import json
 from pyspark.sql import functions as F
 
 from incidentflow.operators import geo
+from incidentflow.plans import oracles, topic_jobs
+
+from .helpers import duckdb_rows, spark_rows
 
 
 def test_documents_write_nulls_and_plain_numbers(spark):
@@ -37,8 +40,6 @@ def test_geo_points_need_complete_in_range_numbers(spark):
 
 
 def test_geo_documents_match_python_rendering(spark, medium):
-    from incidentflow.plans import topic_jobs
-
     docs = topic_jobs.geo_documents(spark, medium)
     inc = topic_jobs.incidents(spark, medium).select("partition", "offset", "latitude", "longitude")
     for r in docs.join(inc, ["partition", "offset"]).collect():
@@ -64,3 +65,21 @@ def test_pages_found_one_by_one_join_up(spark):
     assert seen == sorted(ids)
     found = geo.index_pages(docs).where("index_name = 'two'").orderBy("page", "position").collect()
     assert [(row.page, row.position, row.doc_id) for row in found] == [(i // 10 + 1, i % 10 + 1, doc_id) for i, doc_id in enumerate(seen)]
+
+
+def test_hotspots_match_statement_and_ignore_copies(spark, medium):
+    """Scores agree to nine digits; every message twice gives the same cells."""
+    cells = topic_jobs.map_cells(spark, medium)
+    score = F.round("score", 9).alias("score")
+    columns, found = spark_rows(geo.map_hotspots(cells).withColumn("score", score))
+    expected = duckdb_rows(medium, oracles.MAP_HOTSPOTS_SQL, columns)
+    keys = lambda rows: [row[:-1] for row in rows]
+    assert keys(found) == keys(expected) != [] and all(abs(a[-1] - b[-1]) < 1e-8 for a, b in zip(found, expected))
+    twice = geo.map_hotspots(cells.withColumn("total_crimes", F.col("total_crimes") * 2))
+    assert twice.count() == len(found)
+
+
+def test_no_hotspots_without_spread(spark):
+    schema = "lat_cell long, lon_cell long, total_crimes long"
+    for rows in ([], [(1, 1, 5)], [(1, 1, 5), (9, 9, 5)], [(1, 1, 5), (1, 2, 9)]):
+        assert geo.map_hotspots(spark.createDataFrame(rows, schema)).collect() == []
