@@ -14,13 +14,15 @@ identity or a flip; the state at any line is the value of the last constant
 before it, flipped once per flip since. This is a prefix computation, done per
 fixed-size chunk of lines and folded over a small per-chunk table, so no single
 task has to hold a whole file. Only records that really span lines are
-regrouped; single-line records never leave their partition. The line states
-and the parsed records are each checkpointed once, since several branches of
-the job read them.
+regrouped; single-line records never leave their partition. Spark's own CSV
+parser then splits each record. The line states and the parsed records are each
+checkpointed once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -40,6 +42,10 @@ _OPEN_FROM_INSIDE = rf'^{_BODY}\z|^{_BODY}"[^,]*+(?:,{_FIELD})*+,{_QUOTED_OPEN}'
 # One field after a comma, for extracting every field of a record prefixed with a comma.
 _FIELD_AFTER_COMMA = rf',({_QUOTED_CLOSED}[^,]*+|{_QUOTED_OPEN}|[^,]*+)'
 _QUOTED_PARTS = r'(?s)^"((?:[^"]++|"")*+)"(.*)\z'
+# True for every record with text between a closing quote and the next comma, and for some others.
+_MAYBE_TEXT_AFTER_QUOTE = r'[^,]"[^,"]'
+# Marks the end of a record for Spark's parser.
+_END = "\x02\x03"
 
 
 def _odd(n: Column) -> Column:
@@ -62,23 +68,39 @@ def _start_states(df: DataFrame, part: list[str], order: str, start: Column) ->
     return df.withColumn("in_quote", state).drop("_flips", "_lc")
 
 
-def _unquote(field: Column) -> Column:
-    closed = F.concat(
-        F.regexp_replace(F.regexp_extract(field, _QUOTED_PARTS, 1), '""', '"'),
-        F.regexp_extract(field, _QUOTED_PARTS, 2),
-    )
-    still_open = F.regexp_replace(F.substring(field, 2, 2**31 - 1), '""', '"')
-    return (
-        F.when(~field.startswith('"'), field)
-        .when(field.rlike(r"^" + _QUOTED_CLOSED), closed)
-        .otherwise(still_open)
-    )
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _repaired(record: Column) -> Column:
+    """The record with the closing quote of each field behind any text that follows it, as Spark's parser needs it."""
+
+    def requoted(field: Column) -> Column:
+        text, after = F.regexp_extract(field, _QUOTED_PARTS, 1), F.regexp_extract(field, _QUOTED_PARTS, 2)
+        return F.when(after == "", field).otherwise(F.concat(F.lit('"'), text, F.replace(after, F.lit('"'), F.lit('""')), F.lit('"')))
 
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA), F.lit(1))
+    return F.when(record.rlike(_MAYBE_TEXT_AFTER_QUOTE), F.array_join(F.transform(fields, requoted), ",")).otherwise(record)
 
-def split_fields(record: Column) -> Column:
-    """The fields of one CSV record as an array of text, quotes resolved."""
-    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA), F.lit(1))
-    return F.transform(raw, _unquote)
+
+def parse_fields(record: Column, width: int) -> Column:
+    """The first ``width`` fields of a CSV record as an array of text, null where the record has fewer.
+
+    Spark's parser returns null for an empty field as well, so a mark after the last field tells where a record
+    ends. A quote that never closes takes the mark into its field.
+    """
+    schema = ", ".join(f"f{i} string" for i in range(width + 1))
+    options = {"escape": '"', "emptyValue": "", "multiLine": "true", "unescapedQuoteHandling": "STOP_AT_DELIMITER"}
+    parsed = F.from_csv(F.concat(_repaired(record), F.lit(f",{_END}")), schema, options)
+
+    def up_to_end(fields: Column) -> Column:
+        marked = F.get(F.filter(fields, lambda field: field.endswith(_END)), F.lit(0))
+        end = F.coalesce(F.array_position(fields, marked) - F.when(marked == _END, 1).otherwise(0), F.lit(width))
+        text = lambda field: F.regexp_replace(F.coalesce(field, F.lit("")), f",{_END}\\z", "")
+        return _once(end, lambda end: F.slice(F.transform(fields, lambda field, i: F.when(i < end, text(field))), 1, width))
+
+    return _once(_once(parsed, lambda row: F.array(*[row[f"f{i}"] for i in range(width + 1)])), up_to_end)
 
 
 def export_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
@@ -171,17 +193,20 @@ def csv_scan(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     Columns: file_name, line_no (the record's first line) and the 22 lower-case
     field names. An empty field is ``""``; a field a short record lacks is null.
     """
-    # Read twice (headers and body), so parsed once and checkpointed.
-    records = export_records(lines, chunk_lines).withColumn("fields", split_fields(F.col("record"))).checkpoint()
-    headers = records.groupBy("file_name").agg(
-        F.min("line_no").alias("header_line"), F.min_by("fields", "line_no").alias("header")
-    )
+    records = export_records(lines, chunk_lines)
+    headers = records.groupBy("file_name").agg(F.min("line_no").alias("header_line"), F.min_by("record", "line_no").alias("header"))
+    headers = headers.checkpoint()  # a row for each file
+    # A record has at most one field more than it has commas; fields beyond the header are not needed.
+    commas = F.length("header") - F.length(F.replace("header", F.lit(",")))
+    width = (headers.agg(F.max(commas)).first()[0] or 0) + 1
+    headers = headers.select("file_name", "header_line", parse_fields(F.col("header"), width).alias("header"))
     body = records.join(headers, "file_name").where(F.col("line_no") != F.col("header_line"))
+    # Checkpointed, or each column picked below would parse the record again.
+    body = body.select("file_name", "line_no", "header", parse_fields(F.col("record"), width).alias("fields")).checkpoint()
     out = [F.col("file_name"), F.col("line_no")]
     for f in FIELDS:
-        pos = F.array_position(F.col("header"), F.lit(f.message_name)).cast("int")
-        value = F.when((pos > 0) & (F.size("fields") >= pos), F.try_element_at(F.col("fields"), pos))
-        out.append(value.alias(f.csv_name))
+        pos = F.array_position("header", F.lit(f.message_name)).cast("int")
+        out.append(F.when(pos > 0, F.try_element_at("fields", pos)).alias(f.csv_name))
     return body.select(*out)
 
 
