@@ -14,18 +14,36 @@ from pyspark.sql import functions as F
 from ..schema import MESSAGE_SCHEMA, TOPIC
 
 
-def read_topic(spark: SparkSession, source: str, topic: str = TOPIC, bootstrap_servers: str | None = None) -> DataFrame:
-    """Every message of ``topic`` from the earliest offset, as a batch frame."""
+def kafka_options(
+    topic: str, bootstrap_servers: str, partitions: int | None = None, max_per_trigger: int | None = None, stream: bool = False
+) -> dict[str, str]:
+    """The Kafka source's options for reading ``topic`` from the earliest offset.
+
+    Spark reads each topic partition in one task, unless ``partitions`` asks for more tasks: then those with
+    the most messages are split by offsets.
+    """
+    options = {"kafka.bootstrap.servers": bootstrap_servers, "subscribe": topic, "startingOffsets": "earliest"}
+    if not stream:
+        options["endingOffsets"] = "latest"
+    if partitions:
+        options["minPartitions"] = str(partitions)
+    if max_per_trigger:
+        options["maxOffsetsPerTrigger"] = str(max_per_trigger)
+    return options
+
+
+def read_topic(
+    spark: SparkSession, source: str, topic: str = TOPIC, bootstrap_servers: str | None = None, partitions: int | None = None
+) -> DataFrame:
+    """Every message of ``topic`` from the earliest offset, as a batch frame.
+
+    ``partitions`` deals the messages over so many tasks, where busy topic partitions or large unsplittable
+    files would keep a few tasks busy and leave the others idle.
+    """
     if bootstrap_servers:
-        return (
-            spark.read.format("kafka")
-            .option("kafka.bootstrap.servers", bootstrap_servers)
-            .option("subscribe", topic)
-            .option("startingOffsets", "earliest")
-            .option("endingOffsets", "latest")
-            .load()
-        )
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(source).where(F.col("topic") == F.lit(topic))
+        return spark.read.format("kafka").options(**kafka_options(topic, bootstrap_servers, partitions)).load()
+    messages = spark.read.schema(MESSAGE_SCHEMA).parquet(source).where(F.col("topic") == F.lit(topic))
+    return messages.repartition(partitions) if partitions else messages
 
 
 def stream_topic(
@@ -34,25 +52,22 @@ def stream_topic(
     topic: str = TOPIC,
     bootstrap_servers: str | None = None,
     max_per_trigger: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """The topic as a stream from the earliest offset.
 
     ``max_per_trigger`` limits a micro-batch: to so many files on the file
     transport, to so many offsets on Kafka. Without it a micro-batch takes all
-    that has arrived.
+    that has arrived. ``partitions`` deals each micro-batch over so many tasks, as in ``read_topic``.
     """
     if bootstrap_servers:
-        reader = (
-            spark.readStream.format("kafka")
-            .option("kafka.bootstrap.servers", bootstrap_servers)
-            .option("subscribe", topic)
-            .option("startingOffsets", "earliest")
-        )
-        return (reader.option("maxOffsetsPerTrigger", max_per_trigger) if max_per_trigger else reader).load()
+        options = kafka_options(topic, bootstrap_servers, partitions, max_per_trigger, stream=True)
+        return spark.readStream.format("kafka").options(**options).load()
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_per_trigger)
-    return reader.parquet(source).where(F.col("topic") == F.lit(topic))
+    messages = reader.parquet(source).where(F.col("topic") == F.lit(topic))
+    return messages.repartition(partitions) if partitions else messages
 
 
 def raw_messages(messages: DataFrame) -> DataFrame:
