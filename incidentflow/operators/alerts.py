@@ -78,28 +78,30 @@ def near_repeats(incidents: DataFrame, distance: int = REPEAT_DISTANCE, days: in
     preceding (how many there are) and last_before (the latest of them). Incidents without coordinates, or
     with a 0 for unknown, take no part. Incidents must be unique by id.
 
-    Incidents meet on cells as wide as the distance and spans as long as the days. Those of one moment and
-    place are counted before they are spread over the cells and the span that they can reach.
+    Incidents meet on cells twice as wide as the distance and spans as long as the days. Those of one moment and
+    place are counted before they are spread over the cells and spans that they can reach. Spark's size estimates
+    leave out this spreading, so the join is told to sort and merge: a broadcast would pass all of it through the driver.
     """
-    length = days * 86_400
-    cell = lambda axis: F.floor(F.col(axis) / distance)
-    span = F.floor(F.unix_micros("occurred_at") / (length * 1_000_000))
-    around = lambda middle: F.explode(F.sequence(middle - 1, middle + 1))
+    length = days * 86_400_000_000
+    cell = lambda at: F.floor(at / (2 * distance))
+    span = lambda at: F.floor(at / length)
+    reached = lambda place, first, last: F.explode(F.sequence(place(first), place(last)))
     placed = incidents.where("x_coordinate <> 0 AND y_coordinate <> 0").select(
         "id", "primary_type", "occurred_at", F.col("x_coordinate").cast("long").alias("x"), F.col("y_coordinate").cast("long").alias("y")
     )
+    before = F.unix_micros("before")
     earlier = (
         placed.groupBy("primary_type", F.col("occurred_at").alias("before"), F.col("x").alias("near_x"), F.col("y").alias("near_y"))
         .agg(F.count("*").alias("n"))
-        .withColumn("cell_x", around(cell("near_x")))
-        .withColumn("cell_y", around(cell("near_y")))
-        .withColumn("span", F.explode(F.array(*(F.floor(F.unix_micros("before") / (length * 1_000_000)) + i for i in (0, 1)))))
+        .withColumn("cell_x", reached(cell, F.col("near_x") - distance, F.col("near_x") + distance))
+        .withColumn("cell_y", reached(cell, F.col("near_y") - distance, F.col("near_y") + distance))
+        .withColumn("span", reached(span, before, before + length))
     )
-    later = placed.withColumns({"cell_x": cell("x"), "cell_y": cell("y"), "span": span})
-    in_time = (F.col("before") < F.col("occurred_at")) & (F.unix_micros("occurred_at") - F.unix_micros("before") <= length * 1_000_000)
+    later = placed.withColumns({"cell_x": cell(F.col("x")), "cell_y": cell(F.col("y")), "span": span(F.unix_micros("occurred_at"))})
+    in_time = (F.col("before") < F.col("occurred_at")) & (F.unix_micros("occurred_at") - before <= length)
     across, along = F.col("x") - F.col("near_x"), F.col("y") - F.col("near_y")
     return (
-        later.join(earlier, ["primary_type", "cell_x", "cell_y", "span"])
+        later.join(earlier.hint("merge"), ["primary_type", "cell_x", "cell_y", "span"])
         .where(in_time & (across * across + along * along <= distance * distance))
         .groupBy("id", "primary_type", "occurred_at")
         .agg(F.sum("n").alias("preceding"), F.max("before").alias("last_before"))

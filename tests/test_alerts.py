@@ -53,6 +53,14 @@ def test_near_repeats_match_brute_force(spark):
     assert set(map(tuple, alerts.near_repeats(incidents).collect())) == expected
 
 
+def test_near_repeats_are_not_broadcast(spark, tmp_path):
+    rows = [(i, "THEFT", START + dt.timedelta(hours=i), 5000 + i, 5000) for i in range(20)]
+    spark.createDataFrame(rows, "id long, primary_type string, occurred_at timestamp, x_coordinate int, y_coordinate int").write.parquet(f"{tmp_path}/incidents")
+    found = alerts.near_repeats(spark.read.parquet(f"{tmp_path}/incidents"))
+    assert found.count() == 19
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_latest_version_is_taken_whole(spark):
     rows = [(7, "a", True, 1), (7, "b", None, 2), (7, "a", True, 2), (8, None, False, None), (8, None, True, None), (8, None, True, None)]
     found = records.latest_versions(spark.createDataFrame(rows, "id long, block string, arrest boolean, updated_on int"))
