@@ -53,6 +53,8 @@ def unusual_district_days(incidents: DataFrame) -> DataFrame:
     days; a day without incidents counts as 0) and spread (their standard
     deviation). A day is unusual above expected + 3 * spread. Days whose 28 days
     reach back before the first incident of all are left out.
+
+    The first day is taken from the daily totals, one row per district and day, so that incidents are read once.
     """
     daily = daily_totals(incidents)
     day = F.unix_date(F.to_date("window_start"))
@@ -61,10 +63,10 @@ def unusual_district_days(incidents: DataFrame) -> DataFrame:
     sums = daily.withColumn("day", day).withColumns({
         "sum": F.coalesce(F.sum(total).over(before), F.lit(0)),
         "squares": F.coalesce(F.sum(total * total).over(before), F.lit(0)),
+        "first_day": F.min("day").over(Window.partitionBy()),
     })
-    first_day = daily.agg(F.min(day)).scalar()
     spread = F.sqrt(BASELINE_DAYS * F.col("squares") - F.col("sum") * F.col("sum")) / BASELINE_DAYS
-    judged = sums.where(F.col("day") >= first_day + BASELINE_DAYS).select(
+    judged = sums.where(F.col("day") >= F.col("first_day") + BASELINE_DAYS).select(
         "district", "window_start", F.col("total_crimes").cast("int").alias("total_crimes"), (F.col("sum") / BASELINE_DAYS).alias("expected"), spread.alias("spread")
     )
     return judged.where(F.col("total_crimes") > F.col("expected") + SPREADS * F.col("spread"))

@@ -37,6 +37,12 @@ def test_days_above_a_steady_level_are_unusual(spark):
     assert found == {(1, (START + 28 * day).date(), 6, 5.0, 0.0), (2, (START + 29 * day).date(), 1, 0.0, 0.0)}
 
 
+def test_unusual_days_read_incidents_once(spark, tmp_path):
+    spark.createDataFrame([("THEFT", 1, START, False)], INCIDENTS).write.parquet(f"{tmp_path}/incidents")
+    found = alerts.unusual_district_days(spark.read.parquet(f"{tmp_path}/incidents"))
+    assert found._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+
+
 def test_near_repeats_match_brute_force(spark):
     draw = random.Random(4)
     place = lambda: draw.choice([None, 0, -300, 1, 600, 661, 1200, draw.randrange(-3000, 3000)])
