@@ -10,8 +10,9 @@ Updated_On (optional). A string of digits is not an integer.
 The object is read into typed columns at once, and once more into a VARIANT, whose
 type text shows every key with the JSON type of its value: one pattern accepts the
 text as a whole. Keys and ranges are looked at one by one only where it does not, or
-where a number is missing. Everything stays in JVM expressions, so the same code
-decodes a batch table and a stream.
+where a number is missing. Messages in the plain form that producers write, keys in the order of
+the fields and no spaces or escapes, are accepted by one pattern over their text instead, without
+the VARIANT. Everything stays in JVM expressions, so the same code decodes a batch table and a stream.
 """
 
 from __future__ import annotations
@@ -46,6 +47,21 @@ _ACCEPTED = (
 )
 
 
+# Texts in plain form that are sure to be accepted but for their times. Lengths are bounded, so that every value is in range.
+_PLAIN_VALUES = {
+    "id": r"-?(?:0|[1-9][0-9]{0,17})",
+    "int": r"-?(?:0|[1-9][0-9]{0,8})",
+    "double": r"-?(?:0|[1-9][0-9]{0,14})(?:\.[0-9]{1,15})?",
+    "flag": "true|false",
+}
+_PLAIN_TEXT = r'"[^"\\\x00-\x1f]{0,65535}+"'
+_PLAIN = (
+    r"^\{"
+    + "".join(rf'(?:"{f.message_name}":(?:{_PLAIN_VALUES.get(f.kind, _PLAIN_TEXT)}|null)(?:,(?=")|(?=\}}\z)))?+' for f in FIELDS)
+    + r"\}\z"
+)
+
+
 def classify_messages(messages: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Every message with its typed fields and ``reason`` (null when accepted).
 
@@ -63,11 +79,13 @@ def classify_messages(messages: DataFrame, carry: tuple[str, ...] = ()) -> DataF
         F.is_valid_utf8(text).alias("_utf8"),
         text.alias("_text"),
         F.from_json(text, _OBJECT).alias("_fields"),
-        whole_json(text).alias("_parsed"),
-    ).select(*keep, "_null", "_utf8", "_text", "_fields", F.schema_of_variant(json_value(F.col("_parsed"), F.col("_text"), "variant")).alias("_types"))
+        F.coalesce(text.rlike(_PLAIN), F.lit(False)).alias("_plain"),
+    ).withColumn("_parsed", F.when(~F.col("_plain"), whole_json(F.col("_text"))))
+    types = F.schema_of_variant(json_value(F.col("_parsed"), F.col("_text"), "variant"))
+    parsed = parsed.select(*keep, "_null", "_utf8", "_text", "_fields", "_plain", F.when(~F.col("_plain"), types).alias("_types"))
     # A field that is read as text keeps its JSON form if it is none, which no time looks like.
     typed = parsed.select(
-        *keep, "_null", "_utf8", "_text", "_types", F.col("_types").rlike(_ACCEPTED).alias("_accepted"), F.col("_fields.Updated_On").alias("_updated_on"),
+        *keep, "_null", "_utf8", "_text", "_plain", "_types", (F.col("_plain") | F.col("_types").rlike(_ACCEPTED)).alias("_accepted"), F.col("_fields.Updated_On").alias("_updated_on"),
         *[parse_iso_local(value).alias(f.column) if f.kind == "time" else value.alias(f.column) for f in FIELDS for value in [F.col("_fields")[f.message_name]]],
     )
     unknown = F.size(F.array_except(F.json_object_keys("_text"), F.array(*map(F.lit, MESSAGE_NAMES)))) > 0
@@ -76,7 +94,7 @@ def classify_messages(messages: DataFrame, carry: tuple[str, ...] = ()) -> DataF
     reason = (
         F.when(F.col("_null"), F.lit("null_value"))
         .when(~F.col("_utf8"), F.lit("not_utf8"))
-        .when(~F.coalesce(F.col("_types").startswith("OBJECT<"), F.lit(False)), F.lit("not_json_object"))
+        .when(~F.col("_plain") & ~F.coalesce(F.col("_types").startswith("OBJECT<"), F.lit(False)), F.lit("not_json_object"))
         .when(~F.col("_accepted") & unknown, F.lit("unknown_key"))
         .when(bad_date, F.lit("bad_date"))
         .when(~F.col("_accepted") | reduce(or_, too_large), F.lit("wrong_type"))

@@ -135,3 +135,17 @@ def test_encoded_text_shape(spark):
     assert list(json.loads(text).keys()) == [f.message_name for f in FIELDS]
     assert json.dumps(json.loads(text), separators=(",", ":"), ensure_ascii=False) == text
     assert '"Ünïcode ✓\\nline"' in text and '"Latitude":41.752618394' in text and '"Ward":null' in text
+
+
+def test_plain_messages_are_judged_like_spaced_ones(spark):
+    changes = [
+        {}, {"ID": 10**18}, {"ID": 10**19}, {"Beat": 2**31}, {"Beat": 2**31 - 1}, {"Beat": 1.0}, {"Beat": None}, {"Beat": KeyError}, {"Location": KeyError}, {"Block": "É\\"},
+        {"District": "18"}, {"Ward": True}, {"Arrest": "true"}, {"Latitude": 38, "Longitude": -90.473696377}, {"Latitude": 1e-30}, {"Latitude": "38.1"}, {"Date": None}, {"Extra": 1}, {"Block": 5},
+    ]
+    spaced = [variant(**{"Description": "RETAIL", **change}) for change in changes]
+    plain = [json.dumps(json.loads(value), ensure_ascii=False, separators=(",", ":")).encode() for value in spaced]
+    found = []
+    for values in (spaced, plain):
+        rows = [(None, value, "crime", 0, i, None, 0) for i, value in enumerate(values)]
+        found.append(sorted(map(tuple, messages.classify_messages(spark.createDataFrame(rows, MESSAGE_SCHEMA)).collect()), key=lambda row: row[1]))
+    assert found[0] == found[1]
