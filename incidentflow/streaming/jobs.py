@@ -48,6 +48,7 @@ from . import queries
 
 DELAY_HOURS = 6  # watermark delay of the jobs for topics with several partitions
 QUARANTINE_SCHEMA = "partition int, offset bigint, reason string"
+DAY_FILES = 4  # files that a micro-batch adds to a day of the archive at most
 FLUSH_INTERVAL = "200 milliseconds"  # how long finished results wait at most before they go to a database
 DECODED_SCHEMA = T.StructType(
     [T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()), *INCIDENT_SCHEMA, T.StructField("reason", T.StringType())]
@@ -231,9 +232,14 @@ def search_delivery_job(topic: DataFrame, post: Post, work: str) -> list[DataStr
 
 
 def archive_job(topic: DataFrame, work: str) -> list[DataStreamWriter]:
-    """Append typed incidents to ``work``/incidents, stored by event day, and rejects to ``work``/quarantine."""
+    """Append typed incidents to ``work``/incidents, stored by event day, and rejects to ``work``/quarantine.
+
+    The incidents of a day are brought together first, in up to DAY_FILES tasks, so that a micro-batch
+    writes few files for each day however many tasks read it.
+    """
     classified = _classified(topic)
     archive = messages.accepted_incidents(classified).withColumn("event_day", F.to_date("occurred_at"))
+    archive = archive.repartition("event_day", F.pmod("offset", F.lit(DAY_FILES)))
     return [
         quarantine_job(classified, work),
         _file_sink(archive, f"{work}/incidents", f"{work}/checkpoints/incidents", partition_by=["event_day"]),
@@ -334,7 +340,8 @@ def stream_map_index_job(spark: SparkSession, folder: str) -> DataFrame:
 def topic_archive_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Land the topic's messages in a typed incident table stored by event day; returns that table."""
     work = new_workspace(spark, "topic-archive")
-    run_until_done(*archive_job(stored_topic(spark, folder), work))
+    run_until_done(*decoding_job(stored_topic(spark, folder), work))
+    run_until_done(*archive_job(decoded_stream(spark, work), work))
     return read_archive(spark, work)
 
 

@@ -170,6 +170,14 @@ def test_archive_holds_each_message_once(spark, small):
     assert decoded.select(*archived.columns).exceptAll(archived).count() == 0
 
 
+def test_archive_writes_few_files_for_a_day(spark):
+    folder = f"{checkpoint_root(spark)}/tests/archive-{uuid.uuid4().hex[:8]}"
+    spark.createDataFrame([message(i, day(8, 10)) for i in range(64)], MESSAGE_SCHEMA).repartition(8).write.parquet(f"{folder}/topic")
+    jobs.run_until_done(*jobs.archive_job(stream_topic(spark, f"{folder}/topic", partitions=8), folder))
+    archived = jobs.read_archive(spark, folder)
+    assert (archived.count(), len(archived.inputFiles()) <= jobs.DAY_FILES) == (64, True)
+
+
 def test_stream_map_cells_equal_batch_cells(spark, small):
     from incidentflow.plans import topic_jobs
 
