@@ -31,9 +31,15 @@ def new_alerts(incidents: DataFrame, before: DataFrame, threshold: int = windows
     ``before`` has the counts from earlier incidents: series, window_start and total_crimes.
     """
     arrival = F.struct("arrived_at", "partition", "offset")
+    order = ("arrived_at", "partition", "offset")
+    slide = F.window("occurred_at", f"{windows.SLIDE_MINUTES} minutes").start
+    keyed = incidents.where("district IS NOT NULL").select("*", F.expr(_SERIES).alias("series"), slide.alias("slide"))
+    # The first of a window are among the first of their slide, so others need not be spread over the windows.
+    in_slide = Window.partitionBy("series", "slide").orderBy(*order)
+    keyed = keyed.withColumn("nth", F.row_number().over(in_slide)).where(F.col("nth") <= threshold + 1).drop("slide", "nth")
     span = F.window("occurred_at", f"{windows.WINDOW_HOURS} hours", f"{windows.SLIDE_MINUTES} minutes")
-    held = incidents.where("district IS NOT NULL").select("*", F.expr(_SERIES).alias("series"), span.start.alias("window_start"))
-    in_window = Window.partitionBy("series", "window_start").orderBy("arrived_at", "partition", "offset")
+    held = keyed.select("*", span.start.alias("window_start"))
+    in_window = Window.partitionBy("series", "window_start").orderBy(*order)
     # The incident that takes a window above the threshold is one of the first of this batch.
     first = held.withColumn("nth", F.row_number().over(in_window)).where(F.col("nth") <= threshold + 1)
     crossing = first.join(before, ["series", "window_start"], "left").where(F.col("nth") + F.coalesce("total_crimes", F.lit(0)) == threshold + 1)
